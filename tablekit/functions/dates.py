@@ -66,3 +66,19 @@ def month_span(first: str | Column, last: str | Column) -> Column:
     """Number of calendar months from the month of ``first`` to that of ``last``, inclusive."""
     first, last = _col(first), _col(last)
     return (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first) + 1
+
+
+def parse_date(c: str | Column, formats: tuple[str, ...] = ("yyyy-MM-dd", "dd MMM yyyy", "yyyy")) -> Column:
+    """The first of ``formats`` that reads the text as a date; NULL when none does."""
+    return F.coalesce(*[F.try_to_date(_col(c), f) for f in formats])
+
+
+def month_to_day(c: str | Column, day: int = 1) -> Column:
+    """Text such as ``Jan 1990`` to the given day of that month."""
+    return F.date_add(F.try_to_date(_col(c), "MMM yyyy"), day - 1)
+
+
+def fix_century(d: str | Column, cutoff: int) -> Column:
+    """Move dates whose year is after ``cutoff`` back by 100 years."""
+    d = _col(d)
+    return F.when(F.year(d) > cutoff, F.add_months(d, -1200)).otherwise(d)

@@ -56,3 +56,41 @@ def currency_to_decimal(c: str | Column, precision: int = 18, scale: int = 2) ->
 def matches_whole(c: str | Column, pattern: str) -> Column:
     """True when the pattern matches the whole text; NULL text gives false."""
     return F.coalesce(_col(c).rlike(pattern), F.lit(False))
+
+
+def recode(c: str | Column, mapping: dict) -> Column:
+    """Map values through ``mapping``; values it does not hold become NULL."""
+    pairs = [F.lit(x) for kv in mapping.items() for x in kv]
+    return F.try_element_at(F.create_map(*pairs), _col(c))
+
+
+def char_count(c: str | Column, chars: str) -> Column:
+    """How many characters of the text belong to ``chars`` (for example the vowels)."""
+    c = _col(c)
+    return F.length(c) - F.length(F.translate(c, chars, ""))
+
+
+def format_fixed(c: str | Column, decimals: int) -> Column:
+    """Number as text with a fixed count of decimals and no exponent or grouping."""
+    v = _col(c).cast("double")
+    return F.when(v.isNotNull(), F.format_string(f"%.{decimals}f", v))
+
+
+def format_percent(c: str | Column, decimals: int = 2) -> Column:
+    """A fraction as percentage text such as ``12.50%`` (decimal rounding, half up)."""
+    return F.concat((_col(c) * 100).cast(f"decimal(38,{decimals})").cast("string"), F.lit("%"))
+
+
+def fill_spaces_rarest_char(c: str | Column) -> Column:
+    """Replace every space with the row's rarest non-space character.
+
+    Ties go to the character seen first.  Text made only of spaces (or empty) is
+    returned unchanged rather than emptied.
+    """
+    c = _col(c)
+    chars = F.filter(F.split(c, ""), lambda ch: ch != " ")
+    distinct = F.array_distinct(chars)
+    scored = F.transform(distinct, lambda ch, i: F.struct(
+        F.size(F.filter(chars, lambda x: x == ch)).alias("n"), i.alias("first"), ch.alias("ch")))
+    rarest = F.array_min(scored).getField("ch")
+    return F.when(F.size(distinct) > 0, F.replace(c, F.lit(" "), rarest)).otherwise(c)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tablekit.functions.dates import two_digit_year, week_ending_sunday, week_starting_monday
 from tablekit.functions.numeric import nan_to_null
+from tablekit.functions.rows import row_stats
 from tablekit.operators.aggregate import describe_numeric
 from tablekit.plans.tables import STATIONS, read_table
 from tablekit.session import new_output_path
@@ -68,18 +69,6 @@ def wind_station_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return desc.select("network_id", "station", "count", "mean", "std", "min", "median", "max")
 
 
-def row_stats(cols: list[str]) -> dict[str, Column]:
-    """Count, min, max, mean and sample std across the non-NULL cells of a row."""
-    present = F.array_compact(F.array(*[F.col(c) for c in cols]))
-    n = F.size(present)
-    mean = F.aggregate(present, F.lit(0.0), lambda acc, x: acc + x) / n
-    squares = F.aggregate(present, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
-    return {"n": n.cast("int"),
-            "min": F.array_min(present), "max": F.array_max(present),
-            "mean": F.when(n > 0, mean),
-            "std": F.when(n > 1, F.sqrt(squares / (n - 1)))}
-
-
 def wind_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per network and day: how many stations reported, and min, max, mean and std across them."""
     stats = row_stats(STATIONS)
