@@ -100,19 +100,20 @@ def lump_rare_values(df: DataFrame, column: str, keep: int, out_col: str | None
     return lumped.withColumn(out_col, F.coalesce(F.col("_top").cast("string"), F.lit(other))).drop("_top")
 
 
-def label_of_max(df: DataFrame, label: str, columns: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each column, the label of the first row (by ``order``) holding its maximum.
+def label_of_max(df: DataFrame, label: str, columns: Sequence[str], order: Sequence[str],
+                 group_cols: Sequence[str] = ()) -> DataFrame:
+    """For each column (and group), the label of the first row (by ``order``) holding its maximum.
 
-    One aggregate of ``min_by``; rows where the column is missing never win.
-    Returns ``column, label``.
+    One aggregate of ``min_by``, combined map-side; rows where the column is missing
+    never win.  Returns ``*group_cols, column, label``.
     """
     tiebreak = [F.col(o) for o in order]
     aggs = [F.min_by(F.col(label), F.when(F.col(c).isNotNull(), F.struct((-F.col(c)).alias("_neg"), *tiebreak)))
             .alias(f"_l{i}") for i, c in enumerate(columns)]
-    wide = df.agg(*aggs)
-    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"_l{i}").cast("string").alias("label"))
+    wide = df.groupBy(*group_cols).agg(*aggs)
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"_l{i}").alias("label"))
                       for i, c in enumerate(columns)])
-    return wide.select(F.explode(pairs).alias("_p")).select("_p.column", "_p.label")
+    return wide.select(*group_cols, F.explode(pairs).alias("_p")).select(*group_cols, "_p.column", "_p.label")
 
 
 def value_counts_all_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from tablekit.functions.dates import business_month_label, last_weekday_of_month
 from tablekit.operators import chartdata
 from tablekit.operators.aggregate import box_stats, describe_numeric, exact_percentiles, share_of_total, top_value
 from tablekit.operators.ordering import top_rows
+from tablekit.operators.reshape import null_counts
 from tablekit.plans.tables import read_table
 from tablekit.session import ensure_checkpoint_dir
 
@@ -239,6 +240,26 @@ def invoice_rows_at_median_quantity(spark: SparkSession, data_dir: str) -> DataF
     return at_min.unionByName(at_med).select("statistic", "customer_id", "invoices")
 
 
+# ---------------------------------------------------------------- missing cells and scatter points
+
+def invoice_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and present cells per column of the invoice lines (NaN prices count as missing)."""
+    return null_counts(load_invoices(spark, data_dir))
+
+
+def invoice_price_quantity_points(spark: SparkSession, data_dir: str, per_country: int = 200) -> DataFrame:
+    """Up to ``per_country`` sold lines per country as (quantity, unit price) scatter points.
+
+    Lines with a positive quantity and price are chosen by the lowest repeatable
+    hashes of the whole line, in two steps so the home market (most of the lines)
+    is never ranked in one task.  The cap is the point of the report: a readable
+    plot per market.
+    """
+    lines = load_invoices(spark, data_dir).where((F.col("quantity") > 0) & (F.col("unit_price") > 0))
+    key = ["invoice_no", "stock_code", "invoice_ts", "customer_id", "description"]
+    return chartdata.scatter_points(lines, "quantity", "unit_price", key, per_country, facet=["country"])
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 TOP_INVOICE_LINES_BY_REVENUE_SQL = """
@@ -377,3 +398,25 @@ SELECT 'min' AS statistic, customer_id, invoices FROM c WHERE invoices = (SELECT
 UNION ALL
 SELECT 'median', customer_id, invoices FROM c WHERE invoices = (SELECT median(invoices) FROM c)
 """
+
+INVOICE_MISSING_CELLS_SQL = """
+SELECT position, "column", missing, n - missing AS present,
+       CASE WHEN n = 0 THEN NULL ELSE missing * 100.0 / n END AS missing_percent, missing > 0 AS any_missing
+FROM (
+  SELECT 0 AS position, 'invoice_no' AS "column", COUNT(*) FILTER (WHERE invoice_no IS NULL) AS missing, COUNT(*) AS n FROM invoice_lines
+  UNION ALL
+  SELECT 1 AS position, 'stock_code' AS "column", COUNT(*) FILTER (WHERE stock_code IS NULL) AS missing, COUNT(*) AS n FROM invoice_lines
+  UNION ALL
+  SELECT 2 AS position, 'description' AS "column", COUNT(*) FILTER (WHERE description IS NULL) AS missing, COUNT(*) AS n FROM invoice_lines
+  UNION ALL
+  SELECT 3 AS position, 'quantity' AS "column", COUNT(*) FILTER (WHERE quantity IS NULL) AS missing, COUNT(*) AS n FROM invoice_lines
+  UNION ALL
+  SELECT 4 AS position, 'invoice_ts' AS "column", COUNT(*) FILTER (WHERE invoice_ts IS NULL) AS missing, COUNT(*) AS n FROM invoice_lines
+  UNION ALL
+  SELECT 5 AS position, 'unit_price' AS "column", COUNT(*) FILTER (WHERE unit_price IS NULL OR isnan(unit_price)) AS missing, COUNT(*) AS n FROM invoice_lines
+  UNION ALL
+  SELECT 6 AS position, 'customer_id' AS "column", COUNT(*) FILTER (WHERE customer_id IS NULL) AS missing, COUNT(*) AS n FROM invoice_lines
+  UNION ALL
+  SELECT 7 AS position, 'country' AS "column", COUNT(*) FILTER (WHERE country IS NULL) AS missing, COUNT(*) AS n FROM invoice_lines
+)
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tablekit.functions.text import EMAIL_PATTERN, first_cap, matches_whole, title_case
 from tablekit.operators.ordering import row_index
+from tablekit.operators.reshape import null_counts
 from tablekit.plans.tables import read_table
 from tablekit.session import ensure_checkpoint_dir
 
@@ -179,6 +180,11 @@ def people_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     return chi_square_tests(load_people(spark, data_dir), ["sex", "city"], "favorite_tech")
 
 
+def people_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and present cells per column of the contact table, with the percentage missing."""
+    return null_counts(load_people(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 PEOPLE_PROFILE_SQL = """
@@ -231,3 +237,27 @@ SELECT cells.feature, SUM(o * o * n.n / (rt * ct)) - ANY_VALUE(n.n) AS statistic
        CAST((ANY_VALUE(nr) - 1) * (ANY_VALUE(nc) - 1) AS INTEGER) AS dof
 FROM cells JOIN r USING (feature, f) JOIN c USING (feature, l) JOIN n USING (feature) GROUP BY cells.feature
 """
+
+PEOPLE_MISSING_CELLS_SQL = """
+SELECT position, "column", missing, n - missing AS present,
+       CASE WHEN n = 0 THEN NULL ELSE missing * 100.0 / n END AS missing_percent, missing > 0 AS any_missing
+FROM (
+  SELECT 0 AS position, 'person_id' AS "column", COUNT(*) FILTER (WHERE person_id IS NULL) AS missing, COUNT(*) AS n FROM people
+  UNION ALL
+  SELECT 1 AS position, 'first_name' AS "column", COUNT(*) FILTER (WHERE first_name IS NULL) AS missing, COUNT(*) AS n FROM people
+  UNION ALL
+  SELECT 2 AS position, 'last_name' AS "column", COUNT(*) FILTER (WHERE last_name IS NULL) AS missing, COUNT(*) AS n FROM people
+  UNION ALL
+  SELECT 3 AS position, 'email' AS "column", COUNT(*) FILTER (WHERE email IS NULL) AS missing, COUNT(*) AS n FROM people
+  UNION ALL
+  SELECT 4 AS position, 'phone' AS "column", COUNT(*) FILTER (WHERE phone IS NULL) AS missing, COUNT(*) AS n FROM people
+  UNION ALL
+  SELECT 5 AS position, 'sex' AS "column", COUNT(*) FILTER (WHERE sex IS NULL) AS missing, COUNT(*) AS n FROM people
+  UNION ALL
+  SELECT 6 AS position, 'age' AS "column", COUNT(*) FILTER (WHERE age IS NULL) AS missing, COUNT(*) AS n FROM people
+  UNION ALL
+  SELECT 7 AS position, 'city' AS "column", COUNT(*) FILTER (WHERE city IS NULL) AS missing, COUNT(*) AS n FROM people
+  UNION ALL
+  SELECT 8 AS position, 'favorite_tech' AS "column", COUNT(*) FILTER (WHERE favorite_tech IS NULL) AS missing, COUNT(*) AS n FROM people
+)
+"""

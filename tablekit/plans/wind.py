@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from tablekit.functions.dates import two_digit_year, week_ending_sunday, week_starting_monday
 from tablekit.functions.numeric import nan_to_null
-from tablekit.functions.rows import row_stats
+from tablekit.functions.rows import row_min_max_ratio, row_nth_largest, row_stats, row_sum
 from tablekit.operators.aggregate import describe_numeric
+from tablekit.operators.chartdata import pair_grid
+from tablekit.operators.reshape import label_of_max
 from tablekit.plans.tables import STATIONS, read_table
 from tablekit.session import new_output_path
 
@@ -223,6 +225,32 @@ def wind_station_pair_distance(spark: SparkSession, data_dir: str, a: str = "aln
                                           F.sqrt(F.sum(sq)).alias("distance"))
 
 
+# ---------------------------------------------------------------- peaks, spreads and pair grids
+
+def wind_station_peak_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each network and station, the first day on which the station read its highest speed.
+
+    One grouped ``min_by`` over the wide record (no per-station shuffle); a station
+    without any reading gets a NULL day.
+    """
+    peaks = label_of_max(_wind(spark, data_dir), "obs_date", STATIONS, ["obs_date"], ["network_id"])
+    return peaks.select("network_id", F.col("column").alias("station"), F.col("label").alias("peak_date"))
+
+
+def wind_day_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per network and day: lowest over highest reading, the second-highest reading, and the
+    total over all twelve stations (NULL when any station is missing)."""
+    return _wind(spark, data_dir).select(
+        "network_id", "obs_date", row_min_max_ratio(STATIONS).alias("min_max_ratio"),
+        row_nth_largest(STATIONS, 2).alias("second_highest"), row_sum(STATIONS).alias("total"))
+
+
+def wind_station_pair_grid(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Joint counts of every station pair per network on a shared ``bins`` x ``bins`` grid;
+    the diagonal pairs hold each station's histogram."""
+    return pair_grid(_wind(spark, data_dir), STATIONS, bins, ["network_id"])
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _STATION_LIST = ", ".join(STATIONS)
@@ -321,3 +349,25 @@ a AS (SELECT network_id, week_end, station, MIN(speed) AS min, MAX(speed) AS max
 SELECT spine.network_id, spine.week_end, spine.station, a.min, a.max, a.mean, a.std
 FROM spine LEFT JOIN a USING (network_id, week_end, station)
 """
+
+WIND_STATION_PEAK_DAYS_SQL = f"""
+WITH {_WIND}, {_LONG},
+peaks AS (
+  SELECT network_id, station, MIN(obs_date) AS peak_date
+  FROM (SELECT *, MAX(speed) OVER (PARTITION BY network_id, station) AS top FROM l)
+  WHERE speed = top GROUP BY 1, 2
+)
+SELECT k.network_id, k.station, p.peak_date
+FROM (SELECT DISTINCT network_id, station FROM l) k
+LEFT JOIN peaks p ON p.network_id = k.network_id AND p.station = k.station
+"""
+
+WIND_DAY_SPREAD_SQL = f"""
+WITH {_WIND}
+SELECT network_id, obs_date,
+       CASE WHEN greatest({_STATION_LIST}) = 0 THEN NULL
+            ELSE CAST(least({_STATION_LIST}) AS DOUBLE) / greatest({_STATION_LIST}) END AS min_max_ratio,
+       list_sort(list_filter([{_STATION_LIST}], lambda x: x IS NOT NULL), 'DESC')[2] AS second_highest,
+       {" + ".join(STATIONS)} AS total
+FROM w
+"""

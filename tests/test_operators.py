@@ -131,7 +131,7 @@ def test_lump_rare_values(table):
 
 def test_label_of_max_skips_missing_and_takes_first(table):
     got = {r["column"]: r["label"] for r in reshape.label_of_max(table, "id", ["x", "k"], ["id"]).collect()}
-    assert got == {"x": "4", "k": "7"}
+    assert got == {"x": 4, "k": 7}
 
 
 def test_value_counts_and_grand_mean(table):

@@ -291,3 +291,38 @@ def test_variance_inflation_by_least_squares(spark, data_dir):
             beta = np.linalg.lstsq(x, y, rcond=None)[0]
             r2 = 1 - ((y - x @ beta) ** 2).sum() / ((y - y.mean()) ** 2).sum()
             assert close(got[(net, target)], 1 / (1 - r2), rel=1e-5), (net, target)
+
+
+def test_station_pair_grid_counts(spark, data_dir):
+    got = wind.wind_station_pair_grid(spark, data_dir, bins=10).collect()
+    w = wind_pd(data_dir)
+    lo = {s: w[s].min() for s in STATIONS}
+    hi = {s: w[s].max() for s in STATIONS}
+
+    def bins_of(s: str) -> pd.Series:
+        width = (hi[s] - lo[s]) / 10
+        if width == 0:
+            return w[s].where(w[s].isna(), 1.0)
+        return np.minimum(np.floor((w[s] - lo[s]) / width) + 1, 10)
+
+    b = {s: bins_of(s) for s in STATIONS}
+    want = {}
+    for x in STATIONS:
+        for y in STATIONS:
+            pair = pd.DataFrame({"net": w["network_id"], "xb": b[x], "yb": b[y]}).dropna()
+            for (net, xb, yb), n in pair.groupby(["net", "xb", "yb"]).size().items():
+                want[(net, x, y, int(xb), int(yb))] = int(n)
+    assert {(r["network_id"], r["x_col"], r["y_col"], r["x_bin"], r["y_bin"]): r["count"] for r in got} == want
+
+
+def test_price_quantity_points_lowest_hashes(spark, data_dir):
+    got = invoices.invoice_price_quantity_points(spark, data_dir, per_country=5).collect()
+    lines = table(data_dir, "invoice_lines")
+    sold = lines[(lines["quantity"] > 0) & (lines["unit_price"] > 0)]
+    sizes = sold.groupby("country").size()
+    per = pd.Series([r["country"] for r in got]).value_counts()
+    assert {c: int(n) for c, n in per.items()} == {c: int(min(n, 5)) for c, n in sizes.items()}
+    pairs = set(zip(sold["country"], sold["invoice_no"], sold["stock_code"]))
+    assert all((r["country"], r["invoice_no"], r["stock_code"]) in pairs for r in got)
+    again = invoices.invoice_price_quantity_points(spark, data_dir, per_country=5).collect()
+    assert sorted(map(str, got)) == sorted(map(str, again))
