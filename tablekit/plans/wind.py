@@ -154,28 +154,28 @@ def _corr(a: str, b: str) -> Column:
 def wind_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every ordered station pair per network over days both report.
 
-    One grouped aggregate computes the 78 unordered pairs; mirrored pairs are copies,
-    and the diagonal is exactly 1 wherever a station varies.
+    Each day is exploded into its 78 unordered station pairs (a fixed fan-out that
+    is pipelined into the partial aggregate) and one small grouped aggregate per
+    network and pair computes the pairwise-complete count, covariance and standard
+    deviations.  Mirrored pairs are copies, and the diagonal is exactly 1 wherever
+    a station varies; a pair with no common day has count 0 and a NULL correlation.
     """
     wide = _wind(spark, data_dir)
-    aggs = []
-    for i, (a, b) in enumerate(combinations_with_replacement(STATIONS, 2)):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        aggs.append(F.count_if(both).alias(f"_n{i}"))
-        if a == b:
-            aggs.append(F.when(F.stddev_samp(a) > 0, F.lit(1.0)).alias(f"_r{i}"))
-        else:
-            aggs.append(_corr(a, b).alias(f"_r{i}"))
-    moments = wide.groupBy("network_id").agg(*aggs)
-    entries = []
-    for i, (a, b) in enumerate(combinations_with_replacement(STATIONS, 2)):
-        entries.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"_n{i}").alias("n_pairs"),
-                                F.col(f"_r{i}").alias("r")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("a"), F.lit(a).alias("b"), F.col(f"_n{i}").alias("n_pairs"),
-                                    F.col(f"_r{i}").alias("r")))
-    return moments.select("network_id", F.explode(F.array(*entries)).alias("_e")).select(
-        "network_id", "_e.a", "_e.b", F.col("_e.n_pairs").cast("long").alias("n_pairs"), "_e.r")
+    pairs = list(combinations_with_replacement(STATIONS, 2))
+    cells = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).alias("xa"), F.col(b).alias("xb"))
+                      for a, b in pairs])
+    long = wide.select("network_id", F.explode(cells).alias("_p")).select("network_id", "_p.*")
+    both = F.col("xa").isNotNull() & F.col("xb").isNotNull()
+    xa, xb = F.when(both, F.col("xa")), F.when(both, F.col("xb"))
+    m = long.groupBy("network_id", "a", "b").agg(
+        F.count_if(both).alias("n_pairs"), F.covar_samp(xa, xb).alias("_c"),
+        F.stddev_samp(xa).alias("_sa"), F.stddev_samp(xb).alias("_sb"))
+    r = (F.when(F.col("a") == F.col("b"), F.when(F.col("_sa") > 0, F.lit(1.0)))
+         .otherwise(F.try_divide(F.col("_c"), F.col("_sa") * F.col("_sb"))))
+    mirrored = F.when(F.col("a") == F.col("b"), F.array(F.struct(F.col("a"), F.col("b")))) \
+        .otherwise(F.array(F.struct(F.col("a"), F.col("b")), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    return m.select("network_id", F.explode(mirrored).alias("_ab"), F.col("n_pairs").cast("long").alias("n_pairs"),
+                    r.alias("r")).select("network_id", "_ab.a", "_ab.b", "n_pairs", "r")
 
 
 def wind_station_regression(spark: SparkSession, data_dir: str, x: str = "aln", y: str = "lom") -> DataFrame:
