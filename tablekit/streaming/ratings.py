@@ -57,12 +57,17 @@ def start_year_counts(spark: SparkSession, source_dir: str, checkpoint_dir: str,
     of ``files_per_batch`` files and then stops; otherwise the query polls every
     ``processing_time``.  The state store provider can only be chosen before a
     checkpoint's first run, so it is set to RocksDB here unless the session already
-    names a provider of its own.
+    names a provider of its own.  Unless the session decides otherwise, RocksDB
+    commits write a changelog of the batch's state changes instead of uploading
+    a snapshot of the whole store every batch.
     """
     default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
     current = spark.conf.get("spark.sql.streaming.stateStore.providerClass", default)
     if current == default:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    changelog = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    if spark.conf.get(changelog, None) is None:
+        spark.conf.set(changelog, "true")
     counts = year_counts(rating_event_stream(spark, source_dir, files_per_batch))
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
