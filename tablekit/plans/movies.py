@@ -19,7 +19,7 @@ from tablekit.operators.aggregate import share_of_total
 from tablekit.operators.ordering import row_index, top_rows
 from tablekit.plans.ratings import keyed_sample, rating_year, valid_ratings
 from tablekit.plans.tables import read_table
-from tablekit.session import new_output_path
+from tablekit.session import ensure_checkpoint_dir, new_output_path
 
 # Whole title: shortest leading text, optional white space, '(dddd)', optional trailing white space.
 TITLE_YEAR_PATTERN = r"(?s)^(.*?)\s*\((\d{4})\)\s*$"
@@ -235,6 +235,11 @@ def high_rating_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
              .groupBy((F.col("_year") - F.col("release_year")).cast("double").alias("gap"),
                       F.col("genre_count").cast("double").alias("genre_count"), "label")
              .agg(F.sum("_n").cast("double").alias("weight")))
+    # The cells are bounded by (gaps x genre counts x 2) whatever the data size, so
+    # they are stored once and read as one partition: each optimiser iteration is
+    # then a single small task instead of a job over many partitions.
+    ensure_checkpoint_dir(spark)
+    cells = cells.checkpoint(eager=True).coalesce(1)
     features = VectorAssembler(inputCols=["gap", "genre_count"], outputCol="features").transform(cells)
     model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
                                regParam=0.0, elasticNetParam=0.0, standardization=False,
