@@ -26,3 +26,14 @@ def keyed_uniform(seed: int, *cols: str | Column) -> Column:
     """
     h = F.xxhash64(F.lit(seed).cast("long"), *[_col(c) for c in cols])
     return h.bitwiseAND(F.lit(_MASK_53)).cast("double") / float(1 << 53)
+
+
+def flag(cond: Column, as_int: bool = False) -> Column:
+    """A condition as a flag where missing input counts as false (optionally 0/1)."""
+    f = F.coalesce(cond, F.lit(False))
+    return f.cast("int") if as_int else f
+
+
+def mask_where(c: str | Column, cond: Column) -> Column:
+    """The value, or NULL where ``cond`` holds."""
+    return F.when(F.coalesce(cond, F.lit(False)), F.lit(None)).otherwise(_col(c))

@@ -123,3 +123,18 @@ def share_of_total(df: DataFrame, count_col: str, out_col: str,
                 .withColumn(out_col, 100.0 * F.col(count_col) / F.col("_total")).drop("_total"))
     total = df.select(F.sum(count_col)).scalar()
     return df.withColumn(out_col, 100.0 * F.col(count_col) / total)
+
+
+def weekly_totals(df: DataFrame, keys: Sequence[str], date_col: str, value_col: str,
+                  week_year: int | None = None) -> DataFrame:
+    """Total of ``value_col`` per key and ISO week, never mixing weeks of different ISO years.
+
+    The week is labelled by its ISO week-based year and week number, so the days
+    around New Year fall into the right week.  ``week_year`` keeps one ISO year,
+    applied before the aggregate so it is pushed towards the scan.
+    """
+    d = F.col(date_col)
+    iso_year = F.extract(F.lit("YEAROFWEEK"), d)
+    rows = df if week_year is None else df.where(iso_year == week_year)
+    return (rows.groupBy(*keys, iso_year.alias("week_year"), F.weekofyear(d).alias("week"))
+            .agg(F.sum(value_col).alias("total")))

@@ -307,3 +307,37 @@ def test_apply_in_splits_hot_and_missing_keys(spark):
     want = {(None if pd.isna(k) else int(k)): (len(s), float(s.sum()))
             for k, s in pdf.groupby("g", dropna=False)["v"]}
     assert got == want
+
+
+# ---------------------------------------------------------------- flags, weekly totals, inferred CSV
+
+def test_flag_and_mask(spark):
+    from tablekit.functions import numeric
+    df = spark.createDataFrame([(1,), (None,), (6,)], "v int")
+    got = df.select(numeric.flag(F.col("v") > 3).alias("f"), numeric.flag(F.col("v") > 3, True).alias("i"),
+                    numeric.mask_where("v", F.col("v") > 3).alias("m")).collect()
+    assert [tuple(r) for r in got] == [(False, 0, 1), (False, 0, None), (True, 1, None)]
+
+
+def test_weekly_totals_split_iso_years(spark):
+    from tablekit.operators import aggregate
+    rows_ = [("A", dt.date(2020, 12, 31), 1), ("A", dt.date(2021, 1, 3), 2), ("A", dt.date(2021, 1, 4), 4),
+             ("B", dt.date(2021, 1, 3), 8), ("A", dt.date(2021, 1, 3), None)]
+    df = spark.createDataFrame(rows_, "k string, d date, q int")
+    got = {(r["k"], r["week_year"], r["week"]): r["total"]
+           for r in aggregate.weekly_totals(df, ["k"], "d", "q").collect()}
+    # 2020-12-31 and 2021-01-03 both belong to ISO week 53 of 2020; 2021-01-04 starts 2021.
+    assert all(d.isocalendar()[:2] == (2020, 53) for _, d, _ in rows_ if d != dt.date(2021, 1, 4))
+    want = {("A", 2020, 53): 3, ("A", 2021, 1): 4, ("B", 2020, 53): 8}
+    assert got == want
+    one = aggregate.weekly_totals(df, ["k"], "d", "q", week_year=2021).collect()
+    assert {r["week_year"] for r in one} == {2021} and len(one) == 1
+
+
+def test_inferred_csv(spark, tmp_path):
+    path = tmp_path / "t.csv"
+    path.write_text("a,b,\n1,x,2.5\n2,,3\n")
+    df = files.read_csv_inferred(spark, str(path))
+    assert [f.dataType.typeName() for f in df.schema.fields] == ["integer", "string", "double"]
+    assert df.columns[2] == "_c2"
+    assert [tuple(r) for r in df.orderBy("a").collect()] == [(1, "x", 2.5), (2, None, 3.0)]
