@@ -14,7 +14,8 @@ from pyspark.sql.types import NumericType
 
 from tablekit.functions.dates import business_month_label, last_weekday_of_month, month_span
 from tablekit.operators import chartdata
-from tablekit.operators.aggregate import box_stats, describe_numeric, exact_percentiles, share_of_total, top_value
+from tablekit.operators.aggregate import (box_stats, describe_numeric, exact_percentiles, share_of_total,
+                                         top_value, weekly_totals)
 from tablekit.operators.ordering import top_rows
 from tablekit.operators.reshape import null_counts
 from tablekit.plans.tables import read_table
@@ -240,6 +241,19 @@ def invoice_rows_at_median_quantity(spark: SparkSession, data_dir: str) -> DataF
     return at_min.unionByName(at_med).select("statistic", "customer_id", "invoices")
 
 
+def invoice_weekly_totals_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity per ISO week for cancelled and kept invoice lines, as two stacked series.
+
+    Each line is tagged by whether its invoice is a cancellation (number starting
+    with 'C'); weeks are labelled by ISO week-based year and week number, so the
+    days around New Year are never mixed into the wrong year's week.
+    """
+    lines = load_invoices(spark, data_dir).select(
+        F.when(F.col("invoice_no").startswith("C"), F.lit("cancelled")).otherwise(F.lit("kept")).alias("flag"),
+        F.to_date("invoice_ts").alias("invoice_date"), "quantity")
+    return weekly_totals(lines, ["flag"], "invoice_date", "quantity").withColumn("total", F.col("total").cast("long"))
+
+
 # ---------------------------------------------------------------- missing cells and scatter points
 
 def invoice_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,3 +434,11 @@ FROM (
   SELECT 7 AS position, 'country' AS "column", COUNT(*) FILTER (WHERE country IS NULL) AS missing, COUNT(*) AS n FROM invoice_lines
 )
 """
+
+INVOICE_WEEKLY_TOTALS_BY_FLAG_SQL = """
+SELECT CASE WHEN invoice_no LIKE 'C%' THEN 'cancelled' ELSE 'kept' END AS flag,
+       CAST(isoyear(CAST(invoice_ts AS DATE)) AS INTEGER) AS week_year,
+       CAST(weekofyear(CAST(invoice_ts AS DATE)) AS INTEGER) AS week,
+       CAST(SUM(quantity) AS BIGINT) AS total
+FROM invoice_lines GROUP BY 1, 2, 3
+"""
