@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions.dates import epoch_to_utc_date
+from tablekit.functions.text import fill_spaces_rarest_char
 from tablekit.operators import chartdata
 from tablekit.operators.aggregate import share_of_total
 from tablekit.operators.ordering import row_index, top_rows
@@ -103,6 +104,17 @@ def movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_genres(load_movies(spark, data_dir))
 
 
+def title_rarest_char_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every movie title with its spaces replaced by the title's rarest character.
+
+    The count runs over each title's own characters (spaces excluded), ties go
+    to the character seen first, and titles that are null, empty or all spaces
+    pass through unchanged.  It is a per-row expression, so it needs no shuffle.
+    """
+    return load_movies(spark, data_dir).select(
+        "movie_id", "title", fill_spaces_rarest_char("title").alias("filled_title"))
+
+
 def title_year_pattern_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles without a bracketed year anywhere versus titles failing the anchored pattern."""
     t = F.col("title")

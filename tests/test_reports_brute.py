@@ -326,3 +326,25 @@ def test_price_quantity_points_lowest_hashes(spark, data_dir):
     assert all((r["country"], r["invoice_no"], r["stock_code"]) in pairs for r in got)
     again = invoices.invoice_price_quantity_points(spark, data_dir, per_country=5).collect()
     assert sorted(map(str, got)) == sorted(map(str, again))
+
+
+def _fill_with_rarest(title):
+    if title is None:
+        return None
+    counts: dict[str, int] = {}
+    for ch in title:
+        if ch != " ":
+            counts[ch] = counts.get(ch, 0) + 1
+    if not counts:
+        return title
+    rarest = min(counts, key=counts.get)
+    return title.replace(" ", rarest)
+
+
+def test_title_rarest_char_fill(spark, data_dir):
+    m = table(data_dir, "movies")
+    want = [(None if pd.isna(i) else int(i), None if t is None else t, _fill_with_rarest(t))
+            for i, t in zip(m["movie_id"], m["title"].astype(object).where(m["title"].notna(), None))]
+    got = [(r["movie_id"], r["title"], r["filled_title"])
+           for r in movies.title_rarest_char_fill(spark, data_dir).collect()]
+    assert_same_bag(got, want)
