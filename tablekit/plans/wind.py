@@ -20,6 +20,7 @@ from tablekit.functions.numeric import nan_to_null
 from tablekit.functions.rows import row_min_max_ratio, row_nth_largest, row_stats, row_sum
 from tablekit.operators.aggregate import describe_numeric
 from tablekit.operators.chartdata import pair_grid
+from tablekit.operators.ordering import row_index
 from tablekit.operators.reshape import label_of_max
 from tablekit.plans.tables import STATIONS, read_table
 from tablekit.session import new_output_path
@@ -371,3 +372,23 @@ SELECT network_id, obs_date,
        {" + ".join(STATIONS)} AS total
 FROM w
 """
+
+
+def wind_diagonal_zeroing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wind record with both diagonals of the station block set to zero.
+
+    Rows take a 0-based position ``pos`` in (network, day, readings) order over
+    the whole table.  Station ``i`` (in the fixed station order) reads 0 on the
+    row where ``pos == i`` and on the row where ``n - 1 - pos == i``, counting
+    the second diagonal from the bottom row; every other cell is kept as is.
+    The position comes from one range-partitioned sort with per-partition
+    offsets, and ``n`` is a single count, so no task ever holds the whole table.
+    """
+    wide = _wind(spark, data_dir)
+    order = ["network_id", "obs_date", *STATIONS]
+    indexed = row_index(wide, [F.col(c).asc_nulls_first() for c in order])
+    n = wide.count()
+    pos = F.col("pos")
+    zeroed = [F.when((pos == i) | (F.lit(n - 1) - pos == i), F.lit(0.0)).otherwise(F.col(s)).alias(s)
+              for i, s in enumerate(STATIONS)]
+    return indexed.select("pos", "network_id", "obs_date", *zeroed)

@@ -348,3 +348,20 @@ def test_title_rarest_char_fill(spark, data_dir):
     got = [(r["movie_id"], r["title"], r["filled_title"])
            for r in movies.title_rarest_char_fill(spark, data_dir).collect()]
     assert_same_bag(got, want)
+
+
+def test_wind_diagonal_zeroing(spark, data_dir):
+    wide = wind._wind(spark, data_dir).toPandas()
+    keys = ["network_id", "obs_date", *STATIONS]
+    wide = wide.sort_values(keys, na_position="first", kind="mergesort").reset_index(drop=True)
+    n = len(wide)
+    for i, s in enumerate(STATIONS):
+        for p in {i, n - 1 - i}:
+            if 0 <= p < n:
+                wide.loc[p, s] = 0.0
+    cells = lambda v: None if v is None or (isinstance(v, float) and math.isnan(v)) else v
+    key = lambda v: None if pd.isna(v) else int(v)
+    want = [(p, key(r.network_id), r.obs_date, *[cells(getattr(r, s)) for s in STATIONS])
+            for p, r in enumerate(wide.itertuples(index=False))]
+    got = [tuple(r) for r in wind.wind_diagonal_zeroing(spark, data_dir).collect()]
+    assert_same_bag(got, want)
