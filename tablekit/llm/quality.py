@@ -37,8 +37,10 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
                .withColumn("windows", F.expr(
                    "case when size(words) > 5 then slice(zip_with(four, slice(words, 5, size(words)), "
                    "(a, b) -> xxhash64(a, b)), 1, size(words) - 4) end")))
+    # The row number is never negative.  Being nondeterministic, it keeps a later filter from being
+    # pushed below this step, which would copy the array's expression into the lambda reading it.
     placed = counted.withColumn("placed", F.expr(
-        "case when size(array_distinct(windows)) < size(windows) then "
+        "case when size(array_distinct(windows)) < size(windows) and monotonically_increasing_id() >= 0 then "
         "sort_array(transform(windows, (h, i) -> struct(h, i))) end"))
     repeated = placed.withColumn("repeated", F.expr(
         "sort_array(transform(filter(placed, (x, j) -> "
