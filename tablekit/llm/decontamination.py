@@ -10,21 +10,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm.words import hash_spans, mix, split_words, text_column, text_slices
+from tablekit.llm.words import Words, hash_spans, mix, split_words, text_column, text_slices
 
 _MARK = np.zeros(256, bool)
 _MARK[[i for i in range(33, 127) if not chr(i).isalnum()]] = True
 _FLAGS = 1 << 16
 
 
-def plain_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of every text after folding A-Z and trimming ASCII marks at word edges."""
-    words = split_words(column, lower=True)
+def word_edges(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and lengths of words without up to three ASCII marks at either edge."""
     starts, ends = words.starts.copy(), words.ends.copy()
     for _ in range(3):
         ends -= (ends - starts > 1) & _MARK[words.data[ends - 1]]
         starts += (ends - starts > 1) & _MARK[words.data[starts]]
-    return hash_spans(words.data, starts, ends - starts), words.first
+    return starts, ends - starts
+
+
+def plain_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of every text after folding A-Z and trimming marks at word edges."""
+    words = split_words(column, lower=True)
+    return hash_spans(words.data, *word_edges(words)), words.first
 
 
 def edit_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
