@@ -1,26 +1,12 @@
-"""Hand the rows of each group to user code (pandas), one group at a time.
-
-``apply_in_splits`` is a streaming, sort-based grouped apply:
-
-* rows are hash-partitioned on the group key and sorted by it inside each
-  partition, so a partition is a run of whole groups;
-* ``mapInPandas`` walks the partition's Arrow batches and hands a group to user
-  code as soon as its last row has been seen, so a worker holds one group (plus
-  one batch) at a time, never a whole partition, and the per-call cost of the
-  Python bridge is paid per batch rather than per group;
-* hot groups (those holding at least ``hot_share`` of a small sample) are split
-  into ``splits`` chunks by a hash of the whole row.  User code maps every chunk
-  to a partial result (``partial_fn``) and a second function merges the partial
-  results of a group (``combine_fn``).  The list of hot groups holds at most
-  ``1 / hot_share`` keys, so it is a bounded broadcast.
-"""
+"""Hand the rows of each group to user code (pandas), one group at a time."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
+from typing import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def for_each_group(df: DataFrame, keys: Sequence[str], fn: Callable, schema: str) -> DataFrame:
@@ -28,113 +14,14 @@ def for_each_group(df: DataFrame, keys: Sequence[str], fn: Callable, schema: str
     return df.groupBy(*keys).applyInPandas(fn, schema)
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], hot_share: float = 0.01,
-             sample_fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Keys holding at least ``hot_share`` of a Bernoulli sample (at most 1/hot_share keys)."""
-    counts = (df.select(*keys).sample(fraction=sample_fraction, seed=seed)
-              .groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    spark = df.sparkSession
-    key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keys).schema.fields)
-    if total == 0:
-        return spark.createDataFrame([], key_schema)
-    threshold = max(2, int(hot_share * total))
-    rows = (counts.where(F.col("_n") >= threshold).orderBy(F.col("_n").desc())
-            .limit(int(1 / hot_share)).select(*keys).collect())
-    return spark.createDataFrame([tuple(r) for r in rows], key_schema)
-
-
-def _key_codes(pdf, keys):
-    """Key columns as object arrays with every kind of missing value as None."""
-    return [pdf[k].astype("object").where(pdf[k].notna(), None).to_numpy() for k in keys]
-
+def for_each_group_in_batches(df: DataFrame, keys: Sequence[str],
+                              fn: Callable[[Iterator[pd.DataFrame]], pd.DataFrame], schema: str) -> DataFrame:
+    """Call ``fn`` once per group with all of its rows, as an iterator of pandas frames.
 
-def _stream_groups(batches: Iterator, keys: list[str], columns: list[str]) -> Iterator:
-    """Yield one pandas frame (of ``columns``) per group from batches sorted by ``keys``.
-
-    A group that runs over several batches is gathered as a list of pieces and
-    concatenated once when it ends.
+    Every group comes whole in one call whatever its size, while a worker holds one batch of
+    it at a time.
     """
-    import numpy as np
-    import pandas as pd
-
-    pending: list = []
-    pending_key = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        pdf = pdf.reset_index(drop=True)
-        codes = _key_codes(pdf, keys)
-        pdf = pdf[columns]
-        change = np.zeros(len(pdf), dtype=bool)
-        change[0] = True
-        for values in codes:
-            change[1:] |= values[1:] != values[:-1]
-        starts = np.flatnonzero(change)
-        ends = np.append(starts[1:], len(pdf))
-        for a, b in zip(starts, ends):
-            key = tuple(values[a] for values in codes)
-            if pending and key == pending_key:
-                pending.append(pdf.iloc[a:b])
-                continue
-            if pending:
-                yield pending[0] if len(pending) == 1 else pd.concat(pending, ignore_index=True)
-            pending, pending_key = [pdf.iloc[a:b]], key
-    if pending:
-        yield pending[0] if len(pending) == 1 else pd.concat(pending, ignore_index=True)
-
-
-def _results_frame(results, columns: list[str]):
-    import pandas as pd
-    if not results:
-        return pd.DataFrame(columns=columns)
-    if isinstance(results[0], dict):
-        return pd.DataFrame.from_records(results, columns=columns)
-    return pd.concat(results, ignore_index=True)[columns]
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield fn(batches)
 
-
-def _apply_sorted(df: DataFrame, keys: list[str], fn: Callable, schema: str, out_cols: list[str],
-                  in_cols: list[str], partitions: int) -> DataFrame:
-    """Run ``fn`` once per group of ``keys``, streaming each partition's sorted batches.
-
-    Results are flushed every 1024 groups, so output memory is bounded too.
-    """
-    def run(batches: Iterator) -> Iterator:
-        results = []
-        for group in _stream_groups(batches, keys, in_cols):
-            results.append(fn(group))
-            if len(results) >= 1024:
-                yield _results_frame(results, out_cols)
-                results = []
-        if results:
-            yield _results_frame(results, out_cols)
-
-    return df.repartition(partitions, *keys).sortWithinPartitions(*keys).mapInPandas(run, schema)
-
-
-def apply_in_splits(df: DataFrame, keys: Sequence[str], partial_fn: Callable, partial_schema: str,
-                    combine_fn: Callable, schema: str, splits: int = 16, partitions: int | None = None,
-                    hot_share: float = 0.01) -> DataFrame:
-    """Two-level grouped apply: ``partial_fn`` per group chunk, ``combine_fn`` per group.
-
-    Both functions receive one group's rows as a pandas DataFrame and return either
-    a dict (one output row) or a pandas DataFrame; the key columns must appear in
-    their outputs.  ``partitions`` defaults to ``spark.sql.shuffle.partitions``.
-    """
-    keys = list(keys)
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    hot = hot_keys(df, keys, hot_share)
-    hot = hot.select(*[F.col(k).alias(f"_hot_{k}") for k in keys]).withColumn("_hot", F.lit(True))
-    # Null-safe match: a missing key can be the hottest group of all.
-    match = [df[k].eqNullSafe(hot[f"_hot_{k}"]) for k in keys]
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    salted = (df.join(F.broadcast(hot), match, "left")
-              .withColumn("_split", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(splits))).otherwise(F.lit(0)))
-              .drop("_hot", *[f"_hot_{k}" for k in keys]))
-    data_cols = list(df.columns)
-    partial_cols = [f.name for f in spark.createDataFrame([], partial_schema).schema.fields]
-    out_cols = [f.name for f in spark.createDataFrame([], schema).schema.fields]
-    partial = _apply_sorted(salted, keys + ["_split"], partial_fn, partial_schema, partial_cols,
-                            data_cols, n_parts)
-    return _apply_sorted(partial, keys, combine_fn, schema, out_cols, partial_cols, n_parts)
+    return df.groupBy(*keys).applyInPandas(run, schema)

@@ -18,6 +18,7 @@ from tablekit.operators.aggregate import (box_stats, describe_numeric, exact_per
                                          top_value, weekly_totals)
 from tablekit.operators.ordering import top_rows
 from tablekit.operators.reshape import null_counts
+from tablekit.operators.setops import difference
 from tablekit.plans.tables import read_table
 from tablekit.session import ensure_checkpoint_dir
 
@@ -274,6 +275,28 @@ def invoice_price_quantity_points(spark: SparkSession, data_dir: str, per_countr
     return chartdata.scatter_points(lines, "quantity", "unit_price", key, per_country, facet=["country"])
 
 
+# What makes two invoice lines equal whatever invoice and day they belong to.
+LINE_CONTENT = ["stock_code", "description", "quantity", "unit_price", "customer_id", "country"]
+
+
+def invoice_lines_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of each month without an equal line in the month after it, repeats kept."""
+    lines = load_invoices(spark, data_dir)
+    columns = lines.columns
+    month = F.trunc(F.col("invoice_ts").cast("date"), "month")
+    lines = lines.withColumn("month", month)
+    following = lines.withColumn("month", F.add_months("month", -1))
+    return difference(lines, following, ["month", *LINE_CONTENT]).select("month", *columns)
+
+
+def product_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, invoices, units, revenue and mean unit price of every product."""
+    return load_invoices(spark, data_dir).groupBy("stock_code").agg(
+        F.count("*").alias("lines"), F.count_distinct("invoice_no").alias("invoices"),
+        F.sum("quantity").cast("long").alias("units"), F.sum(_revenue()).alias("revenue"),
+        F.avg("unit_price").alias("mean_price"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 TOP_INVOICE_LINES_BY_REVENUE_SQL = """
@@ -442,3 +465,20 @@ SELECT CASE WHEN invoice_no LIKE 'C%' THEN 'cancelled' ELSE 'kept' END AS flag,
        CAST(SUM(quantity) AS BIGINT) AS total
 FROM invoice_lines GROUP BY 1, 2, 3
 """
+
+INVOICE_LINES_DIFFERENCE_SQL = """
+SELECT CAST(date_trunc('month', a.invoice_ts) AS DATE) AS month, a.*
+FROM invoice_lines a
+WHERE NOT EXISTS (
+  SELECT 1 FROM invoice_lines b
+  WHERE date_trunc('month', b.invoice_ts) = date_trunc('month', a.invoice_ts) + INTERVAL 1 MONTH
+    AND b.stock_code IS NOT DISTINCT FROM a.stock_code AND b.description IS NOT DISTINCT FROM a.description
+    AND b.quantity IS NOT DISTINCT FROM a.quantity AND b.unit_price IS NOT DISTINCT FROM a.unit_price
+    AND b.customer_id IS NOT DISTINCT FROM a.customer_id AND b.country IS NOT DISTINCT FROM a.country)
+"""
+
+PRODUCT_SALES_TOTALS_SQL = """
+SELECT stock_code, count(*) AS lines, count(DISTINCT invoice_no) AS invoices, CAST(sum(quantity) AS BIGINT) AS units,
+       sum(quantity * unit_price) AS revenue, avg(unit_price) AS mean_price
+FROM invoice_lines GROUP BY stock_code
+"""

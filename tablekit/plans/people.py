@@ -7,6 +7,7 @@ a DataFrame from any source.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import pandas as pd
@@ -103,7 +104,7 @@ def chi_square_upper_tail(statistic: float, dof: int) -> float | None:
     """P(X >= statistic) for a chi-square variable with ``dof`` degrees of freedom.
 
     The regularised upper incomplete gamma function Q(dof/2, statistic/2), by its
-    series below ``a + 1`` and by a continued fraction above it.
+    series below ``a + 1`` and by a continued fraction above it, each run until it settles.
     """
     if statistic is None or dof is None or dof <= 0:
         return None
@@ -114,7 +115,7 @@ def chi_square_upper_tail(statistic: float, dof: int) -> float | None:
     if x < a + 1.0:
         term = total = 1.0 / a
         n = a
-        for _ in range(10000):
+        while True:
             n += 1.0
             term *= x / n
             total += term
@@ -126,7 +127,7 @@ def chi_square_upper_tail(statistic: float, dof: int) -> float | None:
     c = 1.0 / tiny
     d = 1.0 / b
     h = d
-    for i in range(1, 10000):
+    for i in itertools.count(1):
         an = -i * (i - a)
         b += 2.0
         d = an * d + b
@@ -136,7 +137,7 @@ def chi_square_upper_tail(statistic: float, dof: int) -> float | None:
         d = 1.0 / d
         delta = d * c
         h *= delta
-        if abs(delta - 1.0) < 1e-16:
+        if abs(delta - 1.0) < 1e-15:
             break
     return math.exp(log_front) * h
 
@@ -165,7 +166,7 @@ def chi_square_tests(df: DataFrame, features: list[str], label: str) -> DataFram
         r_count = rows.select(F.count(F.lit(1))).scalar()
         c_count = cols.select(F.count(F.lit(1))).scalar()
         stat = (cells.join(rows, "_f").join(cols, "_l")
-                .agg(F.sum(F.col("_o") * F.col("_o") * n / (F.col("_r") * F.col("_c"))).alias("_s")))
+                .agg(F.sum(F.col("_o").cast("double") / F.col("_r") * F.col("_o") / F.col("_c") * n).alias("_s")))
         per_feature.append(stat.select(
             F.lit(feat).alias("feature"), (F.col("_s") - n).cast("double").alias("statistic"),
             ((r_count - 1) * (c_count - 1)).cast("int").alias("dof")))
@@ -185,6 +186,15 @@ def people_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_counts(load_people(spark, data_dir))
 
 
+def people_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each value stands anywhere in the contact table, and in how many columns."""
+    people = load_people(spark, data_dir).drop("person_id")
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value"))
+                                for c in people.columns]))
+    return (people.select(cells.alias("cell")).select("cell.*").where(F.col("value").isNotNull())
+            .groupBy("value").agg(F.count("*").alias("count"), F.count_distinct("name").cast("int").alias("columns")))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 PEOPLE_PROFILE_SQL = """
@@ -261,3 +271,10 @@ FROM (
   SELECT 8 AS position, 'favorite_tech' AS "column", COUNT(*) FILTER (WHERE favorite_tech IS NULL) AS missing, COUNT(*) AS n FROM people
 )
 """
+
+PEOPLE_VALUE_COUNTS_SQL = """
+SELECT value, count(*) AS count, CAST(count(DISTINCT name) AS INTEGER) AS columns
+FROM (SELECT unnest([first_name, last_name, email, phone, sex, CAST(age AS VARCHAR), city, favorite_tech]) AS value,
+             unnest(range(8)) AS name FROM people)
+WHERE value IS NOT NULL GROUP BY value
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablekit.functions.dates import epoch_parts, epoch_to_timestamp, epoch_to_utc_date
 from tablekit.functions.numeric import keyed_uniform, nan_to_null
 from tablekit.operators import chartdata
-from tablekit.operators.groups import apply_in_splits
+from tablekit.operators.groups import for_each_group_in_batches
 from tablekit.operators.ordering import neighbours, rank_descending, row_index
 from tablekit.plans.tables import read_table
 from tablekit.session import ensure_checkpoint_dir, new_output_path
@@ -337,29 +337,26 @@ def ratings_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- user code per group
 
 USER_SUMMARY_SCHEMA = "user_id bigint, ratings bigint, mean_rating double, first_ts bigint, last_ts bigint"
-_PARTIAL_SCHEMA = "user_id bigint, n bigint, total double, first_ts bigint, last_ts bigint"
 
 
 def user_group_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand each user's valid rating rows to pandas code: count, mean, first and last time.
 
-    The rows of one user are handed over in bounded chunks and the chunk results are
-    combined per user, so a very active user never has to fit in one worker.  The
-    pandas functions are local, so they travel to the workers by value.
+    The code is called once per user and reads that user's rows in batches.
     """
     import pandas as pd
 
-    def summarise_rows(pdf: pd.DataFrame) -> dict:
-        return {"user_id": pdf["user_id"].iat[0], "n": len(pdf), "total": float(pdf["rating"].sum()),
-                "first_ts": pdf["ts"].min(), "last_ts": pdf["ts"].max()}
-
-    def combine_summaries(pdf: pd.DataFrame) -> dict:
-        n = int(pdf["n"].sum())
-        return {"user_id": pdf["user_id"].iat[0], "ratings": n, "mean_rating": float(pdf["total"].sum()) / n,
-                "first_ts": pdf["first_ts"].min(), "last_ts": pdf["last_ts"].max()}
-
-    return apply_in_splits(_valid(spark, data_dir), ["user_id"], summarise_rows, _PARTIAL_SCHEMA,
-                           combine_summaries, USER_SUMMARY_SCHEMA)
+    def summarise(batches) -> pd.DataFrame:
+        n, total, first, last, user = 0, 0.0, [], [], None
+        for pdf in batches:
+            user = pdf["user_id"].iat[0]
+            n, total = n + len(pdf), total + float(pdf["rating"].sum())
+            first.append(pdf["ts"].min())
+            last.append(pdf["ts"].max())
+        return pd.DataFrame({"user_id": [user], "ratings": [n], "mean_rating": [total / n],
+                             "first_ts": [min(first)], "last_ts": [max(last)]})
+
+    return for_each_group_in_batches(_valid(spark, data_dir), ["user_id"], summarise, USER_SUMMARY_SCHEMA)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -110,6 +110,19 @@ def user_rating_stats_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg((F.sum("_sum") / F.sum("_cnt")).alias("avg_rating"), F.sum("_cnt").cast("long").alias("cnt")))
 
 
+def user_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating, rating count and all tag text of each address in one row.
+
+    Ratings and tags are each summed up per address before they meet, so neither repeats the other.
+    """
+    rated = user_rating_stats_by_email(spark, data_dir).withColumnRenamed("cnt", "rating_cnt")
+    tagged = user_tags_by_email(spark, data_dir)
+    none = F.lit(0).cast("long")
+    return (rated.join(tagged, "email", "full")
+            .select("email", "avg_rating", F.coalesce("rating_cnt", none).alias("rating_cnt"), "tags_list",
+                    F.coalesce("tag_cnt", none).alias("tag_cnt")))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _VALID = """
@@ -175,3 +188,9 @@ WITH {_VALID},
 a AS (SELECT user_id, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email FROM raters WHERE email IS NOT NULL)
 SELECT a.email, AVG(v.rating) AS avg_rating, COUNT(*) AS cnt FROM valid v JOIN a USING (user_id) GROUP BY a.email
 """
+
+USER_ACTIVITY_REPORT_SQL = f"""
+SELECT coalesce(r.email, t.email) AS email, r.avg_rating, coalesce(r.cnt, 0) AS rating_cnt, t.tags_list,
+       coalesce(t.tag_cnt, 0) AS tag_cnt
+FROM ({USER_RATING_STATS_BY_EMAIL_SQL}) r FULL JOIN ({USER_TAGS_BY_EMAIL_SQL}) t ON r.email = t.email
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions.dates import two_digit_year, week_ending_sunday, week_starting_monday
@@ -194,13 +194,16 @@ def wind_station_regression(spark: SparkSession, data_dir: str, x: str = "aln",
 
 
 VIF_STATIONS = ["aln", "brk", "cdr"]
+# Unexplained share of variance below which a fit counts as exact.
+EXACT_FIT = 1e-9
 
 
 def wind_variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """VIF of each of three stations regressed on the other two, per network.
 
     With pairwise correlations r, the R^2 of station 1 on stations 2 and 3 is
-    ``(r12^2 + r13^2 - 2 r12 r13 r23) / (1 - r23^2)``; VIF = 1 / (1 - R^2).
+    ``(r12^2 + r13^2 - 2 r12 r13 r23) / (1 - r23^2)``; VIF = 1 / (1 - R^2), and NULL for an exact
+    fit.  If stations 2 and 3 lie on one line, R^2 is that on station 2 alone.
     """
     s1, s2, s3 = VIF_STATIONS
     rows = _wind(spark, data_dir).where(F.col(s1).isNotNull() & F.col(s2).isNotNull() & F.col(s3).isNotNull())
@@ -209,8 +212,8 @@ def wind_variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def vif(ra: str, rb: str, rc: str) -> Column:
         a, b, c = F.col(ra), F.col(rb), F.col(rc)
-        r2 = F.try_divide(a * a + b * b - 2 * a * b * c, 1 - c * c)
-        return F.try_divide(F.lit(1.0), 1 - r2)
+        r2 = F.when(1 - c * c < EXACT_FIT, a * a).otherwise((a * a + b * b - 2 * a * b * c) / (1 - c * c))
+        return F.when(1 - r2 > EXACT_FIT, 1 / (1 - r2))
 
     entries = F.array(F.struct(F.lit(s1).alias("station"), vif("r12", "r13", "r23").alias("vif")),
                       F.struct(F.lit(s2).alias("station"), vif("r12", "r23", "r13").alias("vif")),
@@ -252,6 +255,15 @@ def wind_station_pair_grid(spark: SparkSession, data_dir: str, bins: int = 10) -
     return pair_grid(_wind(spark, data_dir), STATIONS, bins, ["network_id"])
 
 
+def wind_last_windy_days(spark: SparkSession, data_dir: str, above: float = 100.0, days: int = 2) -> DataFrame:
+    """The last days of each network on which the speeds of all stations sum to more than ``above``."""
+    total = F.round(sum((F.col(s) for s in STATIONS[1:]), F.col(STATIONS[0])), 2)
+    latest = Window.partitionBy("network_id").orderBy(F.desc("obs_date"))
+    return (_wind(spark, data_dir).select("network_id", "obs_date", total.alias("total"))
+            .where(F.col("total") > above).withColumn("place", F.row_number().over(latest))
+            .where(F.col("place") <= days).select("network_id", "place", "obs_date", "total"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _STATION_LIST = ", ".join(STATIONS)
@@ -392,3 +404,5 @@ def wind_diagonal_zeroing(spark: SparkSession, data_dir: str) -> DataFrame:
     zeroed = [F.when((pos == i) | (F.lit(n - 1) - pos == i), F.lit(0.0)).otherwise(F.col(s)).alias(s)
               for i, s in enumerate(STATIONS)]
     return indexed.select("pos", "network_id", "obs_date", *zeroed)
+
+

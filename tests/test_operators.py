@@ -290,23 +290,20 @@ def test_pair_grid_counts(spark):
 
 # ---------------------------------------------------------------- grouped user code
 
-def test_apply_in_splits_hot_and_missing_keys(spark):
+def test_every_group_comes_whole_in_one_call(spark):
     data = [(None if i % 50 == 0 else (7 if i % 3 else i % 11), float(i)) for i in range(3000)]
     df = spark.createDataFrame(data, "g long, v double")
 
-    def partial(pdf):
-        return {"g": pdf["g"].iat[0], "n": len(pdf), "s": float(pdf["v"].sum())}
+    def median(batches):
+        whole = pd.concat(list(batches))
+        return pd.DataFrame({"g": [whole["g"].iat[0]], "n": [len(whole)], "m": [whole["v"].median()]})
 
-    def combine(pdf):
-        return {"g": pdf["g"].iat[0], "n": int(pdf["n"].sum()), "s": float(pdf["s"].sum())}
-
-    got = groups.apply_in_splits(df, ["g"], partial, "g long, n long, s double", combine,
-                                 "g long, n long, s double", splits=4, partitions=4, hot_share=0.05)
-    got = {r["g"]: (r["n"], r["s"]) for r in got.collect()}
+    rows_ = groups.for_each_group_in_batches(df, ["g"], median, "g long, n long, m double").collect()
+    got = {r["g"]: (r["n"], r["m"]) for r in rows_}
     pdf = pd.DataFrame(data, columns=["g", "v"])
-    want = {(None if pd.isna(k) else int(k)): (len(s), float(s.sum()))
+    want = {(None if pd.isna(k) else int(k)): (len(s), float(s.median()))
             for k, s in pdf.groupby("g", dropna=False)["v"]}
-    assert got == want
+    assert got == want and len(rows_) == len(want)
 
 
 # ---------------------------------------------------------------- flags, weekly totals, inferred CSV

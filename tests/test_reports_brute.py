@@ -286,7 +286,10 @@ def test_variance_inflation_by_least_squares(spark, data_dir):
             others = [c for j, c in enumerate(s) if j != i]
             y = rows[target].to_numpy()
             x = np.column_stack([np.ones(len(rows)), rows[others].to_numpy()])
-            if len(rows) < 4 or np.ptp(y) == 0:
+            if np.ptp(y) == 0 or len(rows) < 2:
+                continue
+            if len(rows) < 4:
+                assert got[(net, target)] is None, (net, target)
                 continue
             beta = np.linalg.lstsq(x, y, rcond=None)[0]
             r2 = 1 - ((y - x @ beta) ** 2).sum() / ((y - y.mean()) ** 2).sum()
@@ -365,3 +368,34 @@ def test_wind_diagonal_zeroing(spark, data_dir):
             for p, r in enumerate(wide.itertuples(index=False))]
     got = [tuple(r) for r in wind.wind_diagonal_zeroing(spark, data_dir).collect()]
     assert_same_bag(got, want)
+
+
+def test_exact_fits_have_no_variance_inflation(spark, make_tables):
+    def day(net, d, a, b, c):
+        return (net, 61, 1, d, a, b, c, *[1.0] * 9)
+
+    three_days = [day(1, d, *v) for d, v in enumerate([(1.0, 5.0, 2.0), (2.0, 3.0, 7.0), (4.0, 4.0, 1.0)], 1)]
+    on_a_line = [day(2, d, float(d), 2.0 * d + 1, v) for d, v in enumerate([3.0, 1.0, 4.0, 1.0, 5.0, 9.0], 1)]
+    folder = make_tables({"wind_daily": three_days + on_a_line})
+    got = {(r["network_id"], r["station"]): r["vif"] for r in wind.wind_variance_inflation(spark, folder).collect()}
+    assert [got[(1, s)] for s in wind.VIF_STATIONS] == [None] * 3
+    r = np.corrcoef(range(1, 7), [3.0, 1.0, 4.0, 1.0, 5.0, 9.0])[0, 1]
+    assert got[(2, "aln")] is None and got[(2, "brk")] is None
+    assert close(got[(2, "cdr")], 1 / (1 - r * r), rel=1e-9)
+
+
+def test_last_windy_days(spark, data_dir):
+    w = wind_pd(data_dir)
+    w["total"] = w[STATIONS].sum(axis=1, skipna=False).round(2)
+    w["obs_date"] = pd.to_datetime({"year": 1900 + w["yr"], "month": w["mo"], "day": w["dy"]})
+    top = w[w["total"] > 100].sort_values("obs_date").groupby("network_id").tail(2)
+    got = wind.wind_last_windy_days(spark, data_dir).collect()
+    assert {(r["network_id"], str(r["obs_date"]), round(r["total"], 2)) for r in got} == {
+        (n, str(d)[:10], t) for n, d, t in zip(top["network_id"], top["obs_date"], top["total"])}
+
+
+def test_chi_square_of_counts_beyond_a_long(spark):
+    # Four million contacts in each of two cells: the product of three counts exceeds a long.
+    df = spark.range(8_000_000).selectExpr("cast(id % 2 as string) a", "cast(id % 2 as string) b")
+    r = people.chi_square_tests(df, ["a"], "b").first()
+    assert close(r["statistic"], 8_000_000.0, rel=1e-9) and r["p_value"] == 0.0
