@@ -64,7 +64,8 @@ def document_rates(scored: DataFrame, targets: dict[str, float], steps: int = 60
     weight = sum(targets.values())
     ensure_checkpoint_dir(scored.sparkSession)
     placed = scored.withColumn("_cell", F.transform("posterior", lambda p: F.round(100 * p).cast("int")))
-    cells = placed.groupBy("_cell").agg(F.sum("n_tokens").alias("tokens")).checkpoint()
+    # At most one row per point of the grid, so the steps below are single small tasks.
+    cells = placed.groupBy("_cell").agg(F.sum("n_tokens").alias("tokens")).repartition(1).checkpoint()
     p = [F.col("_cell")[k] / 100 for k in range(len(names))]
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     moves: list[list[float]] = []
