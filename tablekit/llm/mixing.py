@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
@@ -33,7 +34,7 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     drawn = (known.sample(min(1.0, sample_rows / max(total, 1)), seed=3)
              .select(F.col(id_col).alias("_id"), index.cast("double").alias("_label")))
     sample = (docs.select(F.col(id_col).alias("_id"), _words(text_col).alias("_words"))
-              .join(F.broadcast(drawn), "_id").persist())
+              .join(F.broadcast(drawn), "_id").repartition(8).persist())
     if sample.isEmpty():
         return counted.drop("_words").withColumn("posterior", F.array_repeat(F.lit(1.0 / len(domains)), len(domains)))
     model = Pipeline(stages=[
@@ -55,39 +56,33 @@ def document_rates(scored: DataFrame, targets: dict[str, float], steps: int = 60
 
     Rates are nonnegative and start at 1.  Projected gradient steps lower the squared distance
     between each domain's expected tokens (rate x tokens x posterior, summed over all documents)
-    and its target share of the present total.  Distances are measured in units of the domain's
-    present tokens, so that a small domain settles as fast as a large one; a domain that no text
-    belongs to is left out.  The rate depends on a document's posterior alone, which is rounded to hundredths,
-    so each step sums one small table of (posterior, tokens) instead of the documents.
+    and its target share of the present total.  Distances are measured in the metric given by how
+    domains overlap in the documents whose rate is above 0, in which steps of length 1 settle
+    within about ten; a domain that no text belongs to is left out.  The rate depends on a document's posterior alone,
+    which is rounded to hundredths, so each step sums one small table of (posterior, tokens)
+    instead of the documents, and the rates need no join to reach them.
     """
-    names = list(targets)
     weight = sum(targets.values())
+    wanted = np.array(list(targets.values())) / weight
     ensure_checkpoint_dir(scored.sparkSession)
     placed = scored.withColumn("_cell", F.transform("posterior", lambda p: F.round(100 * p).cast("int")))
     # At most one row per point of the grid, so the steps below are single small tasks.
-    cells = placed.groupBy("_cell").agg(F.sum("n_tokens").alias("tokens")).repartition(1).checkpoint()
-    p = [F.col("_cell")[k] / 100 for k in range(len(names))]
+    cells = placed.groupBy("_cell").agg(F.sum("n_tokens").alias("tokens")).coalesce(1).checkpoint()
+    p = [F.col("_cell")[k] / 100 for k in range(len(targets))]
     total = cells.agg(F.sum("tokens")).first()[0] or 0
-    moves: list[list[float]] = []
+    rate = F.lit(1.0)
     if total:
-        mass = cells.agg(*[F.sum(x * F.col("tokens")) / total for x in p]).first()
+        share = F.col("tokens") / total
+        in_use = F.when(F.col("_rate") > 0, share)
+        sums = [F.sum(x * share * F.col("_rate")) for x in p] + [F.sum(a * b * in_use) for a in p for b in p]
         for _ in range(steps):
-            got = cells.agg(*[F.sum(x * F.col("tokens") * _rate(p, moves)) / total for x in p]).first()
-            move = [(got[k] - targets[n] / weight) / mass[k] if mass[k] else 0.0 for k, n in enumerate(names)]
-            if max(map(abs, move)) < 1e-3:
+            found = np.array(cells.withColumn("_rate", rate).agg(*sums).first(), float)
+            got, overlap = found[:len(p)], np.nan_to_num(found[len(p):]).reshape(len(p), len(p))
+            move = np.linalg.pinv(overlap, rcond=1e-9, hermitian=True) @ (got - wanted)
+            if np.abs(move).max() < 1e-3:
                 break
-            moves.append(move)
-    rates = cells.select("_cell", _rate(p, moves).alias("rate"))
-    return placed.join(rates, "_cell").drop("_cell")
-
-
-def _rate(p: list[Column], moves: list[list[float]]) -> Column:
-    """The rate after ``moves``, each followed by the projection to nonnegative rates."""
-    if not moves:
-        return F.lit(1.0)
-    steps = F.from_json(F.lit(str(moves)), "array<array<double>>")
-    return F.aggregate(steps, F.lit(1.0), lambda rate, move: F.greatest(
-        F.lit(0.0), rate - sum((x * move[k + 1] for k, x in enumerate(p[1:])), p[0] * move[0])))
+            rate = F.greatest(F.lit(0.0), rate - sum((x * float(m) for x, m in zip(p, move)), F.lit(0.0)))
+    return placed.withColumn("rate", rate).drop("_cell")
 
 
 def repeat_by_rate(rated: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -112,4 +107,7 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens, domain posteriors and reading rate of every row of ``documents``."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source", "text")
     labelled = domain_labels(spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return document_rates(domain_posteriors(docs, labelled, list(TARGETS)).drop("text"), TARGETS)
+    ensure_checkpoint_dir(spark)
+    # Kept without the texts, so that the gradient steps and the result score each text once.
+    scored = domain_posteriors(docs, labelled, list(TARGETS)).drop("text").checkpoint()
+    return document_rates(scored, TARGETS)
