@@ -16,7 +16,7 @@ from tablekit.functions.dates import business_month_label, last_weekday_of_month
 from tablekit.operators import chartdata
 from tablekit.operators.aggregate import (box_stats, describe_numeric, exact_percentiles, share_of_total,
                                          top_value, weekly_totals)
-from tablekit.operators.ordering import top_rows
+from tablekit.operators.ordering import row_index, top_rows
 from tablekit.operators.reshape import null_counts
 from tablekit.operators.setops import difference
 from tablekit.plans.tables import read_table
@@ -297,6 +297,49 @@ def product_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("unit_price").alias("mean_price"))
 
 
+AUDIT_ORDER = ["invoice_ts", "invoice_no", "stock_code", "quantity", "unit_price", "customer_id", "description", "country"]
+
+
+def invoice_audit_lines(spark: SparkSession, data_dir: str, step: int = 5) -> DataFrame:
+    """Every ``step``-th invoice line in time order, numbered from the newest."""
+    lines = load_invoices(spark, data_dir)
+    kept = lines.select(F.count(F.lit(1))).scalar() / step
+    placed = row_index(lines, AUDIT_ORDER).withColumn("pos", F.col("pos") + 1).where(F.col("pos") % step == 0)
+    return placed.select((F.floor(kept) - F.col("pos") / step + 1).cast("long").alias("place"), "pos", *lines.columns)
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers of each first-purchase month who buy again in every later month."""
+    months = (load_invoices(spark, data_dir).where("quantity > 0 and customer_id is not null")
+              .select("customer_id", F.trunc("invoice_ts", "month").alias("month")).distinct())
+    first = months.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    size = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("_all"))
+    return (months.join(first, "customer_id")
+            .groupBy("cohort", F.months_between("month", "cohort").cast("int").alias("months_since"))
+            .agg(F.count(F.lit(1)).alias("customers")).join(size, "cohort")
+            .select("cohort", "months_since", "customers", (F.col("customers") / F.col("_all")).alias("share")))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, percent: int = 1) -> DataFrame:
+    """Ordered pairs of products that share at least ``percent`` % of invoices, with confidence and lift.
+
+    A pair can only be that common if both products are, so rare products leave before
+    pairs are formed; what is left per invoice does not grow with the table.
+    """
+    baskets = (load_invoices(spark, data_dir).where("quantity > 0")
+               .select("invoice_no", "stock_code").distinct())
+    n = baskets.select(F.count_distinct("invoice_no")).scalar()
+    common = (baskets.groupBy("stock_code").agg(F.count(F.lit(1)).alias("held"))
+              .where(100 * F.col("held") >= percent * n))
+    items = baskets.join(common, "stock_code")
+    pairs = (items.toDF("product_a", "invoice_no", "held_a").join(items.toDF("product_b", "invoice_no", "held_b"), "invoice_no")
+             .where("product_a <> product_b").groupBy("product_a", "product_b", "held_a", "held_b")
+             .agg(F.count(F.lit(1)).alias("baskets")).where(100 * F.col("baskets") >= percent * n))
+    confidence = F.col("baskets") / F.col("held_a")
+    return pairs.select("product_a", "product_b", "baskets", (F.col("baskets") / n).alias("support"),
+                        confidence.alias("confidence"), (confidence / (F.col("held_b") / n)).alias("lift"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 TOP_INVOICE_LINES_BY_REVENUE_SQL = """
@@ -482,3 +525,31 @@ SELECT stock_code, count(*) AS lines, count(DISTINCT invoice_no) AS invoices, CA
        sum(quantity * unit_price) AS revenue, avg(unit_price) AS mean_price
 FROM invoice_lines GROUP BY stock_code
 """
+
+INVOICE_AUDIT_LINES_SQL = f"""
+WITH p AS (SELECT *, row_number() OVER (ORDER BY {", ".join(f"{c} ASC NULLS FIRST" for c in AUDIT_ORDER)}) AS pos
+           FROM invoice_lines)
+SELECT row_number() OVER (ORDER BY pos DESC) AS place, pos, invoice_no, stock_code, description, quantity, invoice_ts,
+       unit_price, customer_id, country
+FROM p WHERE pos % 5 = 0
+"""
+
+CUSTOMER_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_ts) AS DATE) AS month FROM invoice_lines
+           WHERE quantity > 0 AND customer_id IS NOT NULL),
+c AS (SELECT *, MIN(month) OVER (PARTITION BY customer_id) AS cohort FROM m)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, COUNT(*) AS customers,
+       COUNT(*) / (SELECT COUNT(DISTINCT customer_id) FROM c d WHERE d.cohort = c.cohort) AS share
+FROM c GROUP BY cohort, month
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT invoice_no, stock_code FROM invoice_lines WHERE quantity > 0),
+n AS (SELECT COUNT(DISTINCT invoice_no) AS n FROM b),
+h AS (SELECT stock_code, COUNT(*) AS held FROM b GROUP BY 1),
+p AS (SELECT x.stock_code AS product_a, y.stock_code AS product_b, COUNT(*) AS baskets
+      FROM b x JOIN b y ON x.invoice_no = y.invoice_no AND x.stock_code <> y.stock_code GROUP BY 1, 2)
+SELECT product_a, product_b, baskets, baskets / n AS support, baskets / i.held AS confidence,
+       baskets / i.held / (j.held / n) AS lift
+FROM p, n, h i, h j WHERE i.stock_code = product_a AND j.stock_code = product_b AND 100 * baskets >= n
+"""

@@ -77,6 +77,18 @@ def menu_single_item_prices(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("_first.item_price").alias("item_price")))
 
 
+def menu_order_value_histogram(spark: SparkSession, data_dir: str, width: int = 10, bins: int = 59) -> DataFrame:
+    """Orders per band of order value; the last band includes its upper edge, empty bands count 0."""
+    total = F.coalesce(F.sum("line_revenue"), F.lit(0))
+    per_order = with_prices(load_menu(spark, data_dir)).groupBy("order_id").agg(total.alias("_total"))
+    band = F.least(F.floor(F.col("_total") / width), F.lit(bins - 1)).cast("long")
+    counts = (per_order.where(F.col("_total").between(0, width * bins))
+              .groupBy(band.alias("id")).agg(F.count(F.lit(1)).alias("orders")))
+    return spark.range(bins).join(counts, "id", "left").select(
+        F.col("id").cast("int").alias("bin"), (F.col("id") * width).cast("int").alias("lo"),
+        ((F.col("id") + 1) * width).cast("int").alias("hi"), F.coalesce("orders", F.lit(0).cast("long")).alias("orders"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _PRICED = r"""
@@ -122,3 +134,11 @@ SELECT item_name, choice_description, order_id, item_price FROM (
                                ORDER BY order_id, item_price NULLS LAST) AS rn
   FROM menu_orders WHERE quantity = 1) WHERE rn = 1
 """
+
+MENU_ORDER_VALUE_HISTOGRAM_SQL = f"""
+WITH {_PRICED},
+o AS (SELECT order_id, COALESCE(SUM(quantity * price), 0) AS t FROM p GROUP BY order_id)
+SELECT CAST(b AS INTEGER) AS bin, CAST(10 * b AS INTEGER) AS lo, CAST(10 * b + 10 AS INTEGER) AS hi,
+       (SELECT COUNT(*) FROM o WHERE t >= 10 * b AND (t < 10 * b + 10 OR (b = 58 AND t = 590))) AS orders
+FROM range(59) r(b)
+"""

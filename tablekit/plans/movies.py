@@ -18,7 +18,7 @@ from tablekit.functions.text import fill_spaces_rarest_char
 from tablekit.operators import chartdata
 from tablekit.operators.aggregate import share_of_total
 from tablekit.operators.ordering import row_index, top_rows
-from tablekit.plans.ratings import keyed_sample, rating_year, valid_ratings
+from tablekit.plans.ratings import is_valid_rating, keyed_sample, rating_year, valid_ratings
 from tablekit.plans.tables import read_table
 from tablekit.session import ensure_checkpoint_dir, new_output_path
 
@@ -205,7 +205,7 @@ def high_rated_title_counts(spark: SparkSession, data_dir: str, threshold: float
 
 def movies_never_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue movies that no valid rating names."""
-    rated = _valid(spark, data_dir).select("movie_id")
+    rated = read_table(spark, data_dir, "ratings").where(is_valid_rating()).select("movie_id").distinct()
     return load_movies(spark, data_dir).join(rated, "movie_id", "left_anti").select("movie_id", "title")
 
 

@@ -28,6 +28,9 @@ SPLIT_SEED = 20240601
 SAMPLE_SEED = 20240602
 
 
+WEEKDAYS = ["mon", "tue", "wed", "thu", "fri", "sat", "sun"]
+
+
 def is_valid_rating() -> F.Column:
     return (F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("ts").isNotNull()
             & F.coalesce(F.col("rating").isin(STARS), F.lit(False)))
@@ -76,7 +79,7 @@ def write_clean_ratings(raw: DataFrame, path: str) -> DataFrame:
     when every task has finished, so a stopped run leaves nothing a reader uses and
     a rerun writes a complete table of its own: no repeated or missing rows.
     """
-    with_rating_parts(valid_ratings(raw)).write.partitionBy("year").parquet(path)
+    with_rating_parts(valid_ratings(raw)).hint("rebalance", F.col("year")).write.partitionBy("year").parquet(path)
     spark = raw.sparkSession
     return spark.read.parquet(path).select(*CLEAN_COLUMNS)
 
@@ -359,6 +362,14 @@ def user_group_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_each_group_in_batches(_valid(spark, data_dir), ["user_id"], summarise, USER_SUMMARY_SCHEMA)
 
 
+def rating_week_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating per UTC hour of the day, with one column per weekday."""
+    day = F.weekday(epoch_to_utc_date("ts"))
+    hour = F.pmod(F.floor(F.col("ts") / 3600), F.lit(24)).cast("int")
+    return _valid(spark, data_dir).groupBy(hour.alias("hour")).agg(
+        *[F.avg(F.when(day == k, F.col("rating"))).alias(name) for k, name in enumerate(WEEKDAYS)])
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 VALID_RATINGS_CTE = """
@@ -476,3 +487,11 @@ SELECT user_id, movie_id, ts, rating, gap,
        COALESCE(gap - lag(gap) OVER w, 0) AS gap_change
 FROM g WINDOW w AS (PARTITION BY user_id ORDER BY ts, movie_id, rating)
 """
+
+RATING_WEEK_HEATMAP_SQL = f"""
+WITH {VALID_RATINGS_CTE},
+t AS (SELECT rating, make_timestamp(ts * 1000000) AS rated FROM valid)
+SELECT CAST(hour(rated) AS INTEGER) AS hour,
+       {", ".join(f"AVG(rating) FILTER (WHERE isodow(rated) = {k}) AS {name}" for k, name in enumerate(WEEKDAYS, 1))}
+FROM t GROUP BY 1
+"""

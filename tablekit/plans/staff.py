@@ -77,6 +77,14 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.groupBy(F.lower("_w").alias("word")).agg(F.count(F.lit(1)).alias("count"))
 
 
+def text_word_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word length: occurrences, different words, and occurrences with two or more plain vowels."""
+    vowels = F.length(F.regexp_replace("word", "[^aeiou]", ""))
+    return word_count(spark, data_dir).groupBy(F.length("word").alias("length")).agg(
+        F.sum("count").alias("words"), F.count(F.lit(1)).alias("distinct_words"),
+        F.coalesce(F.sum(F.when(vowels >= 2, F.col("count"))), F.lit(0).cast("long")).alias("vowel_words"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 EMPLOYEES_OVER_30_SORTED_SQL = """
@@ -109,3 +117,10 @@ WORD_COUNT_SQL = """
 SELECT lower(w) AS word, COUNT(*) AS count
 FROM (SELECT unnest(regexp_extract_all(value, '[\\p{L}0-9]+')) AS w FROM text_lines) GROUP BY 1
 """
+
+TEXT_WORD_LENGTHS_SQL = """
+WITH w AS (SELECT lower(unnest(regexp_extract_all(value, '[\\p{L}0-9]+'))) AS w FROM text_lines)
+SELECT CAST(length(w) AS INTEGER) AS length, COUNT(*) AS words, COUNT(DISTINCT w) AS distinct_words,
+       COUNT(*) FILTER (WHERE length(regexp_replace(w, '[^aeiou]', '', 'g')) >= 2) AS vowel_words
+FROM w GROUP BY 1
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablekit.functions.dates import epoch_parts, epoch_to_timestamp, epoch_to_utc_date
 from tablekit.functions.text import normalized_email, normalized_label
 from tablekit.operators.ordering import top_rows
-from tablekit.plans.ratings import valid_ratings
+from tablekit.plans.ratings import is_valid_rating, valid_ratings
 from tablekit.plans.tables import read_table
 from tablekit.session import new_output_path
 
@@ -40,7 +40,7 @@ def clean_tags(tags: DataFrame) -> DataFrame:
 def tags_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag table with UTC date parts and normalised text, written partitioned by year."""
     path = new_output_path(spark, "tags")
-    clean_tags(load_tags(spark, data_dir)).write.partitionBy("year").parquet(path)
+    clean_tags(load_tags(spark, data_dir)).hint("rebalance", F.col("year")).write.partitionBy("year").parquet(path)
     return spark.read.parquet(path).select(
         "user_id", "movie_id", "tag", "ts", "tagged_at", "year", "month", "day", "tag_norm")
 
@@ -75,7 +75,7 @@ def user_activity_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def users_rated_xor_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users present among valid raters or among taggers, but not both."""
-    rated = valid_ratings(read_table(spark, data_dir, "ratings")).select("user_id").distinct() \
+    rated = read_table(spark, data_dir, "ratings").where(is_valid_rating()).select("user_id").distinct() \
         .withColumn("_r", F.lit(True))
     tagged = load_tags(spark, data_dir).select("user_id").distinct().withColumn("_t", F.lit(True))
     both = rated.join(tagged, "user_id", "full")

@@ -264,6 +264,53 @@ def wind_last_windy_days(spark: SparkSession, data_dir: str, above: float = 100.
             .where(F.col("place") <= days).select("network_id", "place", "obs_date", "total"))
 
 
+def wind_quantile_pairs(spark: SparkSession, data_dir: str, left: str = "aln", right: str = "lom") -> DataFrame:
+    """Readings of two stations, each sorted on its own and set side by side per network.
+
+    A network has one reading per calendar day, which bounds each sorted list.
+    """
+    def ranked(station: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("network_id").orderBy(station)) - 1
+        return (_wind(spark, data_dir).where(F.col(station).isNotNull())
+                .select("network_id", place.cast("long").alias("pos"), station))
+
+    return ranked(left).join(ranked(right), ["network_id", "pos"], "full")
+
+
+def parse_wind_lines(lines: DataFrame) -> DataFrame:
+    """Raw record lines with their ``fields``, ``obs_date`` and ``kind``: data, blank, header or damaged.
+
+    A data line has year, month and day in digits that make a real date, and a number or
+    ``NaN`` for each station.
+    """
+    fields = F.array_remove(F.split("value", r"[ \t\r]+"), "")
+    number = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)|NaN"
+    whole = [F.get("fields", F.lit(i)).try_cast("int") for i in range(3)]
+    text = F.concat_ws("-", F.lpad((whole[0] + 1900).cast("string"), 4, "0"),
+                       *[F.lpad(w.cast("string"), 2, "0") for w in whole[1:]])
+    digits = F.forall(F.slice("fields", 1, 3), lambda f: f.rlike("^[0-9]+$"))
+    speeds = F.forall(F.slice("fields", 4, len(STATIONS)), lambda f: f.rlike(f"^({number})$"))
+    sound = (F.size("fields") == 3 + len(STATIONS)) & digits & speeds & whole[0].between(0, 99) \
+        & whole[1].between(1, 12) & whole[2].between(1, 31)
+    return (lines.withColumn("fields", fields)
+            .withColumn("obs_date", F.when(sound, text.try_cast("date")))
+            .withColumn("kind", F.when(F.col("value").isNull() | (F.size("fields") == 0), "blank")
+                        .when(F.get("fields", F.lit(0)) == "Yr", "header")
+                        .when(F.col("obs_date").isNotNull(), "data").otherwise("damaged")))
+
+
+def wind_text_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per present reading of the raw wind record; damaged lines go to a table of their own."""
+    lines = read_table(spark, data_dir, "wind_text")
+    parsed = parse_wind_lines(lines)
+    parsed.where("kind = 'damaged'").select(*lines.columns).write.parquet(new_output_path(spark, "wind_damaged"))
+    speeds = F.arrays_zip(F.array(*map(F.lit, STATIONS)).alias("station"), F.slice("fields", 4, len(STATIONS)).alias("speed"))
+    return (parsed.where("kind = 'data'").select("line_id", "file_id", "obs_date", F.explode(speeds).alias("_p"))
+            .select("line_id", "file_id", "obs_date", F.col("_p")["station"].alias("station"),
+                    nan_to_null(F.col("_p")["speed"].cast("double")).alias("speed"))
+            .where("speed is not null"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _STATION_LIST = ", ".join(STATIONS)
@@ -405,4 +452,19 @@ def wind_diagonal_zeroing(spark: SparkSession, data_dir: str) -> DataFrame:
               for i, s in enumerate(STATIONS)]
     return indexed.select("pos", "network_id", "obs_date", *zeroed)
 
+WIND_QUANTILE_PAIRS_SQL = f"""
+WITH {_WIND},
+a AS (SELECT network_id, row_number() OVER (PARTITION BY network_id ORDER BY aln) - 1 AS pos, aln FROM w WHERE aln IS NOT NULL),
+b AS (SELECT network_id, row_number() OVER (PARTITION BY network_id ORDER BY lom) - 1 AS pos, lom FROM w WHERE lom IS NOT NULL)
+SELECT network_id, pos, aln, lom FROM a FULL JOIN b USING (network_id, pos)
+"""
 
+WIND_TEXT_LOAD_SQL = f"""
+WITH f AS (SELECT line_id, file_id, list_filter(regexp_split_to_array(value, '[ \\t\\r]+'), lambda x: x <> '') AS f FROM wind_text),
+d AS (SELECT *, try_cast(concat(1900 + try_cast(f[1] AS INTEGER), '-', f[2], '-', f[3]) AS DATE) AS obs_date FROM f
+      WHERE len(f) = 15 AND regexp_full_match(concat_ws(' ', f[1], f[2], f[3]), '[0-9]+ [0-9]+ [0-9]+')
+        AND try_cast(f[1] AS INTEGER) <= 99
+        AND len(list_filter(f[4:], lambda x: NOT regexp_full_match(x, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)|NaN'))) = 0),
+s AS (SELECT line_id, file_id, obs_date, unnest({STATIONS}) AS station, unnest(f[4:]) AS speed FROM d WHERE obs_date IS NOT NULL)
+SELECT line_id, file_id, obs_date, station, CAST(speed AS DOUBLE) AS speed FROM s WHERE speed <> 'NaN'
+"""

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tablekit.functions import dates, rows, text, udfs
 from tablekit.operators import chartdata, groups, positions, reshape, setops
+from tablekit.plans import exports
+from tablekit.plans.tables import SCHEMAS
 from tablekit.sources import files, generate
 
 ROWS = [(1, "a", 5.0, 2), (2, "b", None, 7), (3, "a", 1.5, None), (4, None, 9.0, 3),
@@ -338,3 +340,15 @@ def test_inferred_csv(spark, tmp_path):
     assert [f.dataType.typeName() for f in df.schema.fields] == ["integer", "string", "double"]
     assert df.columns[2] == "_c2"
     assert [tuple(r) for r in df.orderBy("a").collect()] == [(1, "x", 2.5), (2, None, 3.0)]
+
+
+def test_text_exports_return_unchanged(spark, tmp_path):
+    texts = [None, "", " ", "a\nb", "a\r\nb", 'say "x"', '"', "end\\", "\\n", "\\e", "\\", "tab\there", "é, ü"]
+    lines = spark.createDataFrame([(i, 1, t, t, "$8.75 ") for i, t in enumerate(texts)], SCHEMAS["menu_orders"])
+    exports.write_menu_export(lines, str(tmp_path / "menu"))
+    assert sorted(exports.read_menu_export(spark, str(tmp_path / "menu")).collect()) == sorted(lines.collect())
+    rows = [("1", "s", t, 1, None, 2.5, None, t) for t in texts]
+    invoices = spark.createDataFrame(rows, SCHEMAS["invoice_lines"])
+    exports.write_invoice_latin1(invoices, str(tmp_path / "invoices"))
+    got = exports.read_invoice_latin1(spark, str(tmp_path / "invoices")).collect()
+    assert sorted(map(repr, got)) == sorted(map(repr, invoices.collect()))
