@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
@@ -33,20 +32,20 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     counted = docs.withColumn("_words", _words(text_col)).withColumn("n_tokens", F.size("_words").cast("long"))
     drawn = (known.sample(min(1.0, sample_rows / max(total, 1)), seed=3)
              .select(F.col(id_col).alias("_id"), index.cast("double").alias("_label")))
-    sample = (docs.select(F.col(id_col).alias("_id"), _words(text_col).alias("_words"))
-              .join(F.broadcast(drawn), "_id").repartition(8).persist())
+    hashing = HashingTF(inputCol="_words", outputCol="_counts", numFeatures=features, binary=True)
+    scaling = Normalizer(inputCol="_counts", outputCol="_features")
+    words = (docs.select(F.col(id_col).alias("_id"), _words(text_col).alias("_words"))
+             .join(F.broadcast(drawn), "_id"))
+    # The bounded sample of hashed words sits in two partitions, so an iteration is one short stage.
+    sample = scaling.transform(hashing.transform(words)).select("_features", "_label").repartition(2).persist()
     if sample.isEmpty():
         return counted.drop("_words").withColumn("posterior", F.array_repeat(F.lit(1.0 / len(domains)), len(domains)))
-    model = Pipeline(stages=[
-        HashingTF(inputCol="_words", outputCol="_counts", numFeatures=features, binary=True),
-        Normalizer(inputCol="_counts", outputCol="_features"),
-        LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_prediction", family="multinomial",
-                           probabilityCol="_probability", rawPredictionCol="_raw", regParam=1e-4, maxIter=40),
-    ]).fit(sample)
+    model = LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_prediction", family="multinomial",
+                               probabilityCol="_probability", rawPredictionCol="_raw", regParam=1e-4, maxIter=40).fit(sample)
     sample.unpersist()
     found = vector_to_array("_probability")
-    seen = model.stages[-1].numClasses
-    return (model.transform(counted)
+    seen = model.numClasses
+    return (model.transform(scaling.transform(hashing.transform(counted)))
             .withColumn("posterior", F.array(*[found[i] if i < seen else F.lit(0.0) for i in range(len(domains))]))
             .drop("_words", "_counts", "_features", "_raw", "_probability", "_prediction"))
 
