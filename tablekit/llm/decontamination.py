@@ -49,25 +49,30 @@ class WindowIndex:
     A random walk reads a sequence and, at every step, either stays or moves on as the word
     at hand decides.  Two sequences a few edits apart fall into step again after each edit, so
     their walks agree at most steps, and a bucket is made of the words at a few sampled steps.
-    Tables are added until edited copies of the items meet in one at the wanted rate.
+    Two walks may also stay out of step, whatever steps are sampled, so the tables are dealt over
+    several independent walks.  Tables are added until edited copies of the items meet in one at
+    the wanted rate; a rate out of reach is an error.
     """
 
-    def __init__(self, items: np.ndarray, edits: int, recall: float, samples: int = 3, most_tables: int = 240):
+    def __init__(self, items: np.ndarray, edits: int, recall: float, samples: int = 3, walks: int = 8, most_tables: int = 240):
         self.items, self.edits, self.width = items, edits, items.shape[1]
-        self.samples, self.tables = samples, 8
+        self.tables = walks
         self.fewest = min(len(set(item.tolist())) for item in items)
         # Bit i of an entry: the i-th item (of 64) has a word that falls there.
         self.words = np.zeros(4096, np.uint64)
         for i, item in enumerate(items):
             self.words[(item % np.uint64(4096)).astype(np.int64)] |= np.uint64(1 << i % 64)
         rng = np.random.default_rng(self.width)
-        self.coins = rng.integers(0, 2**63, 2 * self.width, np.uint64) * np.uint64(2) + np.uint64(1)
+        self.coins = rng.integers(0, 2**63, (walks, 2 * self.width), np.uint64) * np.uint64(2) + np.uint64(1)
         self.steps = rng.integers(0, 2 * self.width, (most_tables, samples))
         trial = np.repeat(items, max(1, 400 // len(items)), axis=0)
         copies = np.stack([self._edited(x, rng) for x in trial])
         met = self._buckets(trial, most_tables) == self._buckets(copies, most_tables)
-        while self.tables < most_tables and met[:, :self.tables].any(axis=1).mean() < recall:
-            self.tables += 8
+        while (reached := met[:, :self.tables].any(axis=1).mean()) < recall:
+            if self.tables >= most_tables:
+                raise ValueError(f"{self.tables} tables find {reached:.3f} of the edited copies of items of "
+                                 f"{self.width} words, not {recall}")
+            self.tables += walks
         keys = self._buckets(items, self.tables).ravel()
         order = np.argsort(keys, kind="stable")
         self.keys, self.owners = keys[order], order // self.tables
@@ -82,14 +87,17 @@ class WindowIndex:
 
     def _buckets(self, windows: np.ndarray, tables: int) -> np.ndarray:
         padded = np.concatenate([windows, np.zeros((len(windows), 1), np.uint64)], axis=1)
-        at, rows = np.zeros(len(windows), np.int64), np.arange(len(windows))
-        walk = np.empty((2 * self.width, len(windows)), np.uint64)
-        for j in range(2 * self.width):
-            walk[j] = padded[rows, at]
-            at = np.minimum(at + (walk[j] * self.coins[j] >> np.uint64(63)).astype(np.int64), self.width)
-        out = np.arange(1, tables + 1, dtype=np.uint64)[:, None]
-        for steps in self.steps[:tables].T:
-            out = mix(out + walk[steps])
+        rows, walk = np.arange(len(windows)), np.empty((2 * self.width, len(windows)), np.uint64)
+        out = np.empty((tables, len(windows)), np.uint64)
+        for w, coins in enumerate(self.coins):
+            at = np.zeros(len(windows), np.int64)
+            for j, coin in enumerate(coins):
+                walk[j] = padded[rows, at]
+                at = np.minimum(at + (walk[j] * coin >> np.uint64(63)).astype(np.int64), self.width)
+            keys = np.arange(w + 1, tables + 1, len(self.coins), dtype=np.uint64)[:, None]
+            for steps in self.steps[w:tables:len(self.coins)].T:
+                keys = mix(keys + walk[steps])
+            out[w::len(self.coins)] = keys
         return out.T
 
     def likely(self, windows: np.ndarray) -> np.ndarray:

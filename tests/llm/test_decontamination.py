@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
-from tablekit.llm.decontamination import benchmark_matches
+import numpy as np
+import pytest
+
+from tablekit.llm.decontamination import WindowIndex, benchmark_matches
 
 ITEM = "item_id long, text string"
 
@@ -46,6 +49,25 @@ def test_matches_reach_recall_and_are_exact(spark, documents):
     assert all(got[k] >= want[k] for k in got)
 
 
+@pytest.mark.parametrize("width, edits", [(5, 1), (15, 3), (30, 6), (59, 11)])
+def test_copies_with_replaced_words_are_looked_up_at_the_wanted_rate(width, edits):
+    rng = np.random.default_rng(width)
+    items = rng.integers(1, 2**63, (4, width), np.uint64)
+    index = WindowIndex(items, edits, 0.98)
+    copies = np.repeat(items, 500, axis=0)
+    for copy in copies:
+        copy[rng.choice(width, edits, replace=False)] = rng.integers(1, 2**63, edits, np.uint64)
+    window, item, _ = index.find(copies)
+    assert len(window) >= 0.97 * len(copies)
+    assert (item == window // 500).all()
+
+
+def test_a_rate_out_of_reach_is_an_error():
+    items = np.random.default_rng(2).integers(1, 2**63, (4, 40), np.uint64)
+    with pytest.raises(ValueError, match="of the edited copies"):
+        WindowIndex(items, 8, 0.98, most_tables=8)
+
+
 def test_odd_rows(spark, documents):
     item = "Which of these rivers, if any, flows north into the sea?"
     bench = spark.createDataFrame([(7, item), (8, None), (None, item), (9, "too short"), (7, item)], ITEM)
