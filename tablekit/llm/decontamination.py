@@ -33,14 +33,14 @@ def plain_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def edit_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Levenshtein distance of each row of ``a`` to the same row of ``b``."""
+    """Levenshtein distance of each row of ``a`` to the closest beginning of the same row of ``b``."""
     steps = np.arange(b.shape[1] + 1, dtype=np.int32)
     row = np.tile(steps, (len(a), 1))
     for i in range(a.shape[1]):
         best = row + 1
         np.minimum(best[:, 1:], row[:, :-1] + (a[:, i:i + 1] != b), out=best[:, 1:])
         row = np.minimum.accumulate(best - steps, axis=1) + steps
-    return row[:, -1]
+    return row.min(axis=1)
 
 
 class WindowIndex:
@@ -109,8 +109,12 @@ class WindowIndex:
                        for i in range(min(64, len(self.items)))], axis=0)
 
     def find(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(window, item, edits) of all pairs that share a bucket and lie within the edits."""
-        keys = self._buckets(windows, self.tables).ravel()
+        """(window, item, edits) of all pairs that share a bucket and lie within the edits.
+
+        Windows are longer than the items by the allowed edits, so that a copy with added words
+        is whole; a copy may end anywhere in its window.
+        """
+        keys = self._buckets(windows[:, :self.width], self.tables).ravel()
         low = np.searchsorted(self.keys, keys, "left")
         hit = np.flatnonzero(self.keys[np.minimum(low, len(self.keys) - 1)] == keys)
         low, window = low[hit], hit // self.tables
@@ -118,7 +122,7 @@ class WindowIndex:
         place = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
         found = np.unique(np.repeat(window, many) * len(self.items) + self.owners[place])
         window, item = found // len(self.items), found % len(self.items)
-        edits = np.concatenate([edit_distances(windows[window[i:i + 5000]], self.items[item[i:i + 5000]])
+        edits = np.concatenate([edit_distances(self.items[item[i:i + 5000]], windows[window[i:i + 5000]])
                                 for i in range(0, len(found), 5000)] or [np.zeros(0, np.int32)])
         near = edits <= self.edits
         return window[near], item[near], edits[near]
@@ -136,14 +140,14 @@ def _matcher(ids: list[int], items: list[np.ndarray], percent: int,
     for g, (rows, _) in enumerate(indexes):
         for i in rows:
             known[(items[i] % np.uint64(_FLAGS)).astype(np.int64)] |= np.uint64(1 << g % 64)
-    ids, gap = np.array(ids, np.int64), max(by_width)
+    ids, gap = np.array(ids, np.int64), max(index.width + index.edits for _, index in indexes)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = text_column(batch, "text")
             for a, b in text_slices(texts, 1 << 22):
                 hashes, first = plain_words(texts[a:b])
-                # Each text is followed by as many blanks as the longest item has words.
+                # Each text is followed by as many blanks as the longest window has words.
                 text = np.repeat(np.arange(b - a), np.diff(first))
                 laid = np.zeros(len(hashes) + gap * (b - a), np.uint64)
                 laid[np.arange(len(hashes)) + gap * text] = hashes
@@ -153,10 +157,12 @@ def _matcher(ids: list[int], items: list[np.ndarray], percent: int,
                 for g, (rows, index) in enumerate(indexes):
                     seen = np.concatenate([[0], np.cumsum((flags >> np.uint64(g % 64)).astype(np.uint8) & 1, dtype=np.int32)])
                     at = np.flatnonzero(seen[index.width:] - seen[:-index.width] >= index.width - index.edits)
+                    # A window that starts in the blanks would give a copy to the text before it.
+                    at = at[laid[at] != 0]
                     for i in range(0, len(at), 5000):
                         some = at[i:i + 5000]
-                        windows = laid[some[:, None] + np.arange(index.width)]
-                        likely = index.likely(windows)
+                        windows = laid[some[:, None] + np.arange(index.width + index.edits)]
+                        likely = index.likely(windows[:, :index.width])
                         if not likely.any():
                             continue
                         some = some[likely]
@@ -180,8 +186,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     """Benchmark items that documents hold, allowing edits to ``percent`` percent of the words.
 
     Returns ``doc_id, item_id, first_word, edits``: for each document and item the closest
-    window of as many words as the item has (the earliest of equals) if its edit distance in
-    words is small enough.  Letters A-Z are folded and marks at word edges trimmed.  Windows
+    run of words, of any length (the earliest of equals), if its edit distance in words is small
+    enough; a replaced, dropped or added word counts once.  Letters A-Z are folded and marks at word edges trimmed.  Windows
     with too many words unknown to the items of their length cannot match and are skipped; the others are
     looked up in hashed buckets that find edited copies at the rate ``recall``, then verified.
 

@@ -1,4 +1,4 @@
-"""Item matches against a word-level edit distance of every window."""
+"""Item matches against a word-level edit distance of every run of words."""
 
 from __future__ import annotations
 
@@ -13,12 +13,13 @@ ITEM = "item_id long, text string"
 
 
 def _distance(a, b):
+    """Edits between ``a`` and the closest beginning of ``b``."""
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
         row, old = [i], row
         for j, y in enumerate(b, 1):
             row.append(min(row[-1] + 1, old[j] + 1, old[j - 1] + (x != y)))
-    return row[-1]
+    return min(row)
 
 
 def test_matches_reach_recall_and_are_exact(spark, documents):
@@ -39,7 +40,7 @@ def test_matches_reach_recall_and_are_exact(spark, documents):
         words = text.split()
         for i, item in items:
             item = item.split()
-            best = min((_distance(item, words[s:s + len(item)]), s) for s in range(len(words)))
+            best = min((_distance(item, words[s:s + 2 * len(item)]), s) for s in range(len(words)))
             if best[0] <= len(item) * 20 // 100:
                 want[d, i] = best[0]
     got = {(r.doc_id, r.item_id): r.edits
@@ -68,6 +69,25 @@ def test_a_rate_out_of_reach_is_an_error():
         WindowIndex(items, 8, 0.98, most_tables=8)
 
 
+def test_dropped_and_added_words_count_once(spark, documents):
+    words = [f"w{i}" for i in range(15)]
+    bench = spark.createDataFrame([(1, " ".join(words)), (2, "five words make this item")], ITEM)
+    around = "other words stand before {} and some more follow after it"
+    rows = [(1, around.format(" ".join(words[:4] + words[5:9] + words[10:]))),
+            (2, around.format(" ".join(words[:4] + ["x", "y"] + words[4:9] + ["z"] + words[9:]))),
+            (3, around.format("five words this item")), (4, around.format("five words make up this item")),
+            (5, "five words make this"), (6, around.format("five make item"))]
+    got = {(r.doc_id, r.item_id, r.first_word, r.edits) for r in benchmark_matches(documents(rows), bench).collect()}
+    assert got == {(1, 1, 4, 2), (2, 1, 4, 3), (3, 2, 4, 1), (4, 2, 4, 1), (5, 2, 0, 1)}
+
+
+def test_a_copy_belongs_to_its_own_document_only(spark, documents):
+    items = [(i, " ".join(f"w{i}_{k}" for k in range(20 + i % 10))) for i in range(200)]
+    rows = [row for i, text in items for row in ((2 * i, "nothing of the kind"), (2 * i + 1, text))]
+    got = benchmark_matches(documents(rows).coalesce(1), spark.createDataFrame(items, ITEM)).collect()
+    assert sorted(map(tuple, got)) == [(2 * i + 1, i, 0, 0) for i, _ in items]
+
+
 def test_odd_rows(spark, documents):
     item = "Which of these rivers, if any, flows north into the sea?"
     bench = spark.createDataFrame([(7, item), (8, None), (None, item), (9, "too short"), (7, item)], ITEM)
