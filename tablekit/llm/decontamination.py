@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm.words import Words, hash_spans, mix, split_words, text_column, text_slices
+from tablekit.llm.words import Words, hash_spans, mix, split_words, text_column, text_slices, window_hashes
 
 _MARK = np.zeros(256, bool)
 _MARK[[i for i in range(33, 127) if not chr(i).isalnum()]] = True
@@ -43,6 +43,15 @@ def edit_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return row.min(axis=1)
 
 
+def equal_pairs(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(place in ``wanted``, place in ``keys``) of all equal entries; ``keys`` is sorted."""
+    low = np.searchsorted(keys, wanted, "left")
+    hit = np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == wanted)
+    low = low[hit]
+    many = np.searchsorted(keys, wanted[hit], "right") - low
+    return np.repeat(hit, many), np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
+
+
 class WindowIndex:
     """Items of one length, hashed so that windows a few edits away share a bucket.
 
@@ -115,12 +124,8 @@ class WindowIndex:
         is whole; a copy may end anywhere in its window.
         """
         keys = self._buckets(windows[:, :self.width], self.tables).ravel()
-        low = np.searchsorted(self.keys, keys, "left")
-        hit = np.flatnonzero(self.keys[np.minimum(low, len(self.keys) - 1)] == keys)
-        low, window = low[hit], hit // self.tables
-        many = np.searchsorted(self.keys, keys[hit], "right") - low
-        place = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
-        found = np.unique(np.repeat(window, many) * len(self.items) + self.owners[place])
+        entry, place = equal_pairs(self.keys, keys)
+        found = np.unique(entry // self.tables * len(self.items) + self.owners[place])
         window, item = found // len(self.items), found % len(self.items)
         edits = np.concatenate([edit_distances(self.items[item[i:i + 5000]], windows[window[i:i + 5000]])
                                 for i in range(0, len(found), 5000)] or [np.zeros(0, np.int32)])
@@ -128,29 +133,46 @@ class WindowIndex:
         return window[near], item[near], edits[near]
 
 
-def _matcher(ids: list[int], items: list[np.ndarray], percent: int,
-             recall: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _line_edges(words: Words, place: np.ndarray, laid: np.ndarray) -> np.ndarray:
+    """True where a line starts or a text is over, for words laid out at ``place``."""
+    line = np.searchsorted(np.flatnonzero(words.data == 10), words.starts)
+    opens = np.diff(line, prepend=-1) != 0
+    opens[words.first[:-1][words.counts > 0]] = True
+    edges = laid == 0
+    edges[place[opens]] = True
+    return edges
+
+
+def _matcher(ids: list[int], items: list[np.ndarray], percent: int, recall: float,
+             min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     by_width: dict[int, list[int]] = {}
     for i, item in enumerate(items):
         by_width.setdefault(len(item), []).append(i)
     indexes = [(np.array(rows), WindowIndex(np.stack([items[i] for i in rows]), width * percent // 100, recall))
-               for width, rows in sorted(by_width.items())]
+               for width, rows in sorted(by_width.items()) if width >= min_words]
+    lines = []
+    for width, rows in by_width.items():
+        if width < min_words:
+            keys = np.concatenate([window_hashes(items[i], width) for i in rows])
+            order = np.argsort(keys)
+            lines.append((width, keys[order], np.array(rows)[order]))
     # Bit g of an entry: some item of the g-th length (of 64) has a word that falls there.
     known = np.zeros(_FLAGS, np.uint64)
     for g, (rows, _) in enumerate(indexes):
         for i in rows:
             known[(items[i] % np.uint64(_FLAGS)).astype(np.int64)] |= np.uint64(1 << g % 64)
-    ids, gap = np.array(ids, np.int64), max(index.width + index.edits for _, index in indexes)
+    ids, gap = np.array(ids, np.int64), max(width + width * percent // 100 for width in by_width)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = text_column(batch, "text")
             for a, b in text_slices(texts, 1 << 22):
-                hashes, first = plain_words(texts[a:b])
+                words = split_words(texts[a:b], lower=True)
+                hashes, first = hash_spans(words.data, *word_edges(words)), words.first
                 # Each text is followed by as many blanks as the longest window has words.
-                text = np.repeat(np.arange(b - a), np.diff(first))
+                place = np.arange(len(hashes)) + gap * np.repeat(np.arange(b - a), words.counts)
                 laid = np.zeros(len(hashes) + gap * (b - a), np.uint64)
-                laid[np.arange(len(hashes)) + gap * text] = hashes
+                laid[place] = hashes
                 flags = known[(laid % np.uint64(_FLAGS)).astype(np.int64)] * (laid != 0)
                 origin = first[:-1] + gap * np.arange(b - a)
                 found = []
@@ -170,6 +192,13 @@ def _matcher(ids: list[int], items: list[np.ndarray], percent: int,
                         start = some[window]
                         of = np.searchsorted(origin, start, "right") - 1
                         found.append(np.stack([of, rows[item], edits, start - origin[of]], axis=1))
+                edges = _line_edges(words, place, laid) if lines else None
+                for width, keys, rows in lines:
+                    start = np.flatnonzero(edges[:-width] & edges[width:] & (laid[:-width] != 0))
+                    line, item = equal_pairs(keys, window_hashes(laid, width)[start])
+                    start = start[line]
+                    of = np.searchsorted(origin, start, "right") - 1
+                    found.append(np.stack([of, rows[item], np.zeros_like(of), start - origin[of]], axis=1))
                 hits = np.concatenate(found) if found else np.zeros((0, 4), np.int64)
                 hits = hits[np.lexsort(hits.T[::-1])]
                 best = hits[np.flatnonzero(np.diff(hits[:, 0] * len(ids) + hits[:, 1], prepend=-1))]
@@ -190,10 +219,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     enough; a replaced, dropped or added word counts once.  Letters A-Z are folded and marks at word edges trimmed.  Windows
     with too many words unknown to the items of their length cannot match and are skipped; the others are
     looked up in hashed buckets that find edited copies at the rate ``recall``, then verified.
+    Items of fewer than ``min_words`` words are common phrases in running text, so they match
+    whole lines only, without edits.
 
     ``benchmark`` has ``item_id, text``.  Items are sent to the tasks in blocks of at most
     ``block_items``, each a pass over the documents.  Null or empty documents match nothing;
-    items with a null id or fewer than ``min_words`` words are skipped.  Repeated rows each match.
+    items with a null id or without a word are skipped.  Repeated rows each match.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -203,12 +234,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         hashes, first = plain_words(rows.column("text").combine_chunks().cast(pa.string()))
-        long_enough = np.flatnonzero(np.diff(first) >= min_words).tolist()
-        if long_enough:
+        filled = np.flatnonzero(np.diff(first)).tolist()
+        if filled:
             ids = rows.column("item_id").to_pylist()
-            found.append(texts.mapInArrow(_matcher([ids[i] for i in long_enough],
-                                                   [hashes[first[i]:first[i + 1]] for i in long_enough],
-                                                   percent, recall), schema))
+            found.append(texts.mapInArrow(_matcher([ids[i] for i in filled],
+                                                   [hashes[first[i]:first[i + 1]] for i in filled],
+                                                   percent, recall, min_words), schema))
     return reduce(DataFrame.union, found) if found else spark.createDataFrame([], schema)
 
 

@@ -88,6 +88,16 @@ def test_a_copy_belongs_to_its_own_document_only(spark, documents):
     assert sorted(map(tuple, got)) == [(2 * i + 1, i, 0, 0) for i, _ in items]
 
 
+def test_short_items_match_whole_lines(spark, documents):
+    bench = spark.createDataFrame([(1, "Two plus two?"), (2, "Why"), (3, "two plus two"), (4, " "),
+                                   (5, "six words are in this item")], ITEM)
+    rows = [(1, "two plus two"), (2, "first line\n \n Two plus  two!\nlast line"), (3, "so two plus two"), (4, "two plus two is"),
+            (5, "why"), (6, "why not"), (7, "two plus"), (8, "two"), (9, None), (10, "a line\nwhy?")]
+    for some in (bench, bench.where("item_id < 5")):
+        got = sorted(map(tuple, benchmark_matches(documents(rows).coalesce(1), some).collect()))
+        assert got == [(1, 1, 0, 0), (1, 3, 0, 0), (2, 1, 2, 0), (2, 3, 2, 0), (5, 2, 0, 0), (10, 2, 2, 0)]
+
+
 def test_odd_rows(spark, documents):
     item = "Which of these rivers, if any, flows north into the sea?"
     bench = spark.createDataFrame([(7, item), (8, None), (None, item), (9, "too short"), (7, item)], ITEM)
