@@ -57,28 +57,31 @@ def document_rates(scored: DataFrame, targets: dict[str, float], steps: int = 60
     between each domain's expected tokens (rate x tokens x posterior, summed over all documents)
     and its target share of the present total.  Distances are measured in the metric given by how
     domains overlap in the documents whose rate is above 0, in which steps of length 1 settle
-    within about ten; a domain that no text belongs to is left out.  The rate depends on a document's posterior alone,
-    which is rounded to hundredths, so each step sums one small table of (posterior, tokens)
-    instead of the documents, and the rates need no join to reach them.
+    within about ten; a domain that no text belongs to is left out.  Documents whose posteriors
+    round to the same hundredths share a rate, which needs no join to reach them.  Each step sums
+    one small table of such groups with their exact expected tokens per domain, so rounding does
+    not shift the totals.
     """
     weight = sum(targets.values())
     wanted = np.array(list(targets.values())) / weight
     ensure_checkpoint_dir(scored.sparkSession)
     placed = scored.withColumn("_cell", F.transform("posterior", lambda p: F.round(100 * p).cast("int")))
     # At most one row per point of the grid, so the steps below are single small tasks.
-    cells = placed.groupBy("_cell").agg(F.sum("n_tokens").alias("tokens")).coalesce(1).checkpoint()
+    exact = [F.sum(F.col("n_tokens") * F.col("posterior")[k]).alias(f"tokens_{k}") for k in range(len(targets))]
+    cells = placed.groupBy("_cell").agg(F.sum("n_tokens").alias("tokens"), *exact).coalesce(1).checkpoint()
     p = [F.col("_cell")[k] / 100 for k in range(len(targets))]
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     rate = F.lit(1.0)
     if total:
-        share = F.col("tokens") / total
-        in_use = F.when(F.col("_rate") > 0, share)
-        sums = [F.sum(x * share * F.col("_rate")) for x in p] + [F.sum(a * b * in_use) for a in p for b in p]
+        shares = [F.col(f"tokens_{k}") / total for k in range(len(targets))]
+        in_use = F.col("_rate") > 0
+        sums = ([F.sum(x * F.col("_rate")) for x in shares]
+                + [F.sum(F.when(in_use, x * b)) for x in shares for b in p])
         for _ in range(steps):
             found = np.array(cells.withColumn("_rate", rate).agg(*sums).first(), float)
             got, overlap = found[:len(p)], np.nan_to_num(found[len(p):]).reshape(len(p), len(p))
-            move = np.linalg.pinv(overlap, rcond=1e-9, hermitian=True) @ (got - wanted)
-            if np.abs(move).max() < 1e-3:
+            move = np.linalg.pinv(overlap, rcond=1e-9) @ (got - wanted)
+            if np.abs(move).max() < 1e-4:
                 break
             rate = F.greatest(F.lit(0.0), rate - sum((x * float(m) for x, m in zip(p, move)), F.lit(0.0)))
     return placed.withColumn("rate", rate).drop("_cell")
