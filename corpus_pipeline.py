@@ -40,8 +40,8 @@ def mixed_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def packed_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents in rows of 2048."""
-    return packing.pack_documents(docs)
+    """Token ids of all documents in binary rows of 2048."""
+    return packing.pack_documents(docs, binary=True)
 
 
 STAGES = [

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm.words import text_column, text_slices
+from tablekit.session import new_output_path
 
 # Pieces in which the byte-level vocabularies split a text.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -112,7 +113,8 @@ def _packer(ranks: bytes, size: int, end_id: int,
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id", text_col: str = "text",
-                   size: int = 2048, end_id: int = 50256, buffer_tokens: int = 4_000_000) -> DataFrame:
+                   size: int = 2048, end_id: int = 50256, buffer_tokens: int = 4_000_000,
+                   binary: bool = False) -> DataFrame:
     """Encode whole texts and pack them into rows of at most ``size`` tokens.
 
     Each document ends in ``end_id``; null and empty texts are that token alone.  A longer
@@ -127,15 +129,32 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str =
     an id keep their own pieces.  Each task packs its own documents, ``buffer_tokens`` at a time,
     so nothing is shuffled and one row per buffer and task may stay part empty.
 
+    With ``binary``, ``ids`` as in ``write_binary`` takes the place of ``token_ids``, padded with ``end_id``.
+
     ``vocabulary`` is a file of base64 tokens and ranks, by default the multilingual one in the
     folder named by TOKENIZER_DIR.  It is read once, where the job starts.
     """
     with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as f:
         ranks = f.read()
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return texts.mapInArrow(_packer(ranks, size, end_id, buffer_tokens),
-                            "token_ids array<int>, position_ids array<int>, segment_ends array<int>, "
-                            "doc_ids array<long>, doc_offsets array<long>")
+    pack, to_binary = _packer(ranks, size, end_id, buffer_tokens), _to_binary(size, end_id)
+    return texts.mapInArrow((lambda batches: to_binary(pack(batches))) if binary else pack,
+                            ("ids binary, " if binary else "token_ids array<int>, ")
+                            + "position_ids array<int>, segment_ends array<int>, doc_ids array<long>, doc_offsets array<long>")
+
+
+def _to_binary(size: int, pad_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Replaces ``token_ids``, the first column, by ``ids``: 32-bit id rows of equal length."""
+    def to_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = batch.column(0)
+            matrix = np.full((len(tokens), size), pad_id, "<i4")
+            matrix[np.arange(size) < tokens.value_lengths().to_numpy()[:, None]] = tokens.flatten().to_numpy()
+            ends = np.arange(len(tokens) + 1, dtype=np.int32) * (4 * size)
+            ids = pa.Array.from_buffers(pa.binary(), len(tokens), [None, pa.py_buffer(ends), pa.py_buffer(matrix)])
+            yield pa.RecordBatch.from_arrays([ids, *batch.columns[1:]], ["ids", *batch.schema.names[1:]])
+
+    return to_bytes
 
 
 def write_binary(packed: DataFrame, path: str, size: int = 2048, pad_id: int = 50256) -> None:
@@ -144,18 +163,14 @@ def write_binary(packed: DataFrame, path: str, size: int = 2048, pad_id: int = 5
     Column ``ids`` holds ``4 * size`` bytes per row, padded with ``pad_id``: the column read in
     order is an id matrix.  The other columns of ``packed`` are kept beside it.
     """
-    def to_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [np.pad(np.asarray(x, "<i4"), (0, size - len(x)), constant_values=pad_id).tobytes()
-                    for x in batch.column("token_ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), *batch.columns[1:]],
-                                             ["ids", *batch.schema.names[1:]])
-
     others = [f for f in packed.schema.fields if f.name != "token_ids"]
     schema = ", ".join(["ids binary", *[f"`{f.name}` {f.dataType.simpleString()}" for f in others]])
-    packed.select("token_ids", *[f.name for f in others]).mapInArrow(to_bytes, schema).write.parquet(path)
+    (packed.select("token_ids", *[f.name for f in others]).mapInArrow(_to_binary(size, pad_id), schema)
+     .write.parquet(path))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ``documents`` as packed rows of 2048 tokens."""
-    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """All ``documents`` as binary rows of 2048 tokens, written to a new shared folder."""
+    path = new_output_path(spark, "packed")
+    pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), binary=True).write.parquet(path)
+    return spark.read.parquet(path)

@@ -9,7 +9,7 @@ from collections import defaultdict
 import numpy as np
 import tiktoken
 
-from tablekit.llm.packing import PATTERN, best_fit_decreasing, pack_documents, write_binary
+from tablekit.llm.packing import PATTERN, best_fit_decreasing, pack_documents, packed_documents, write_binary
 
 
 def _encoding():
@@ -35,11 +35,23 @@ def test_round_trip(spark, documents, tmp_path):
         assert tokens[-1] == 50256 and encoding.decode(tokens[:-1]) == (text or "")
     assert sum(offset == 0 for offset, _ in pieces[5]) == 200
     write_binary(packed, str(tmp_path / "ids"), size=128)
-    matrix = [np.frombuffer(r.ids, "<i4") for r in spark.read.parquet(str(tmp_path / "ids")).collect()]
+    written = spark.read.parquet(str(tmp_path / "ids")).collect()
+    matrix = [np.frombuffer(r.ids, "<i4") for r in written]
     assert {len(x) for x in matrix} == {128}
+    assert all((x[r.segment_ends[-1]:] == 50256).all() for x, r in zip(matrix, written))
+    assert (sorted(x[:r.segment_ends[-1]].tolist() for x, r in zip(matrix, written))
+            == sorted(r.token_ids for r in packed.collect()))
     assert pack_documents(documents([])).count() == 0
 
 
+def test_documents_end_in_a_written_id_matrix(spark, small_dir):
+    rows = packed_documents(spark, small_dir)
+    assert rows.inputFiles()[0].endswith(".parquet") and "documents.parquet" not in rows.inputFiles()[0]
+    assert {len(r.ids) for r in rows.collect()} == {4 * 2048}
+    ids = {i for r in rows.collect() for i in r.doc_ids}
+    assert ids == {r.doc_id for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+
+
 def test_best_fit_matches_plain_search():
     lengths = np.random.default_rng(1).integers(1, 65, 400)
     spaces, want = [], []

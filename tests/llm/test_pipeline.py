@@ -14,4 +14,5 @@ def test_stages_keep_columns_and_end_in_packed_rows(spark, small_dir, odd_dir):
             assert docs.columns == columns
             assert 0.3 * count < docs.count() <= count
         packed = corpus_pipeline.run(spark, folder)
-        assert packed.columns[0] == "token_ids" and packed.count() > 0
+        assert packed.columns[0] == "ids" and packed.count() > 0
+        assert {len(r.ids) for r in packed.select("ids").collect()} == {4 * 2048}
