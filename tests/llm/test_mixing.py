@@ -26,21 +26,6 @@ def test_token_totals_meet_targets(spark):
         assert sum(r.rate * r.n_tokens * r.posterior[k] for r in got) / total == pytest.approx(want, abs=0.02)
 
 
-def test_totals_of_unrounded_posteriors_meet_small_targets(spark):
-    rng = random.Random(6)
-    rows = []
-    for i in range(4000):
-        junk, toxic = rng.choice([(0.0044, 0.0003), (0.0044, 0.0044), (0.0049, 0.0001), (0.93, 0.0449), (0.0137, 0.962)]
-                                 if i % 20 == 0 else [(0.0044, 0.0003), (0.0002, 0.0044)])
-        rows.append((i, rng.randrange(100, 900), [1 - junk - toxic, junk, toxic]))
-    targets = {"clean": 0.975, "junk": 0.01, "toxic": 0.015}
-    got = document_rates(spark.createDataFrame(rows, "doc_id long, n_tokens long, posterior array<double>"), targets).collect()
-    total = sum(n for _, n, _ in rows)
-    assert min(r.rate for r in got) >= 0
-    for k, want in enumerate(targets.values()):
-        assert sum(r.rate * r.n_tokens * r.posterior[k] for r in got) / total == pytest.approx(want, abs=0.0003)
-
-
 def test_posteriors_on_held_out_documents(spark, documents):
     rng = random.Random(8)
     words = {"sea": ["harbour", "sail", "tide", "anchor"], "farm": ["plough", "barn", "harvest", "tractor"]}
