@@ -80,6 +80,29 @@ def row_index(df: DataFrame, order: OrderSpec, pos_col: str = "pos",
             .drop("_part", "_local", "_offset"))
 
 
+def group_index(df: DataFrame, group_cols: Sequence[str], order: Sequence[str], pos_col: str = "pos",
+                size_col: str = "group_size", num_partitions: int | None = None) -> DataFrame:
+    """Attach each row's 0-based position within its group and the number of rows in the group.
+
+    A group of any size spreads over many tasks: rows are range-partitioned on ``group_cols``
+    and ``order`` together, and a table of one row per group and partition carries the
+    positions from one partition to the next.  NULL keys form a group of their own.
+    """
+    parts = sorted_partitions(df, [*group_cols, *order], num_partitions)
+    pieces = parts.groupBy("_part", *group_cols).agg(F.count(F.lit(1)).alias("_rows"), F.min("_local").alias("_first"))
+    group = Window.partitionBy(*group_cols)
+    before = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = pieces.select(F.col("_part").alias("_at"), *[F.col(c).alias(f"_g{i}") for i, c in enumerate(group_cols)],
+                           (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_shift"),
+                           F.sum("_rows").over(group).alias(size_col))
+    same = F.col("_part") == F.col("_at")
+    for i, c in enumerate(group_cols):
+        same = same & F.col(c).eqNullSafe(F.col(f"_g{i}"))
+    return (parts.join(shifts, same)
+            .withColumn(pos_col, F.col("_local") + F.col("_shift"))
+            .select(*df.columns, pos_col, size_col))
+
+
 def neighbours(df: DataFrame, group_cols: Sequence[str], order: Sequence[str],
                value_cols: Sequence[str], lags: int = 1, leads: int = 1,
                num_partitions: int | None = None) -> DataFrame:

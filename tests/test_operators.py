@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablekit.functions import dates, rows, text, udfs
-from tablekit.operators import chartdata, groups, positions, reshape, setops
+from tablekit.operators import chartdata, groups, ordering, positions, reshape, setops
 from tablekit.plans import exports
 from tablekit.plans.tables import SCHEMAS
 from tablekit.sources import files, generate
@@ -352,3 +352,14 @@ def test_text_exports_return_unchanged(spark, tmp_path):
     exports.write_invoice_latin1(invoices, str(tmp_path / "invoices"))
     got = exports.read_invoice_latin1(spark, str(tmp_path / "invoices")).collect()
     assert sorted(map(repr, got)) == sorted(map(repr, invoices.collect()))
+
+
+def test_group_index_over_many_partitions(spark):
+    """Positions within groups stay right when one group spans partitions; a missing key is a group."""
+    data = [(("hot" if i % 3 else None) if i % 10 else "rare", i * 37 % 500) for i in range(500)] + [("hot", 1)] * 3
+    got = ordering.group_index(spark.createDataFrame(data, "g string, n int"), ["g"], ["n"], num_partitions=7).collect()
+    assert Counter((r.g, r.n) for r in got) == Counter(data)
+    for g in ("hot", "rare", None):
+        own = sorted((r.pos, r.n) for r in got if r.g == g)
+        assert [p for p, _ in own] == list(range(len(own))) and [n for _, n in own] == sorted(n for _, n in own)
+        assert {r.group_size for r in got if r.g == g} == {len(own)}
