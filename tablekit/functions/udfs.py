@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -33,3 +34,12 @@ def row_udf(fn: Callable, return_type: DataType | str) -> Callable[[Sequence[str
     def apply(cols: Sequence[str | Column]) -> Column:
         return packed(F.array(*[F.col(c) if isinstance(c, str) else c for c in cols]))
     return apply
+
+
+def column_udf(fn: Callable[..., pa.Array], return_type: DataType | str) -> Callable[..., Column]:
+    """Turn ``fn(arrow_array, ...) -> arrow_array`` into a function of columns.
+
+    The function gets a whole batch of each column at once, missing values included, so Arrow's
+    compute functions do the work and no value becomes a Python object.
+    """
+    return F.arrow_udf(fn, return_type)

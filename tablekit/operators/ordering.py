@@ -9,8 +9,10 @@ that key.  The operators here avoid both:
   the shared checkpoint folder (so every later pass sees the same partitions);
 * ``monotonically_increasing_id`` then numbers rows inside each sorted partition;
 * a table with one row per partition (bounded by the partition count) turns local
-  numbers into global positions, or carries the few rows that cross a partition
-  edge for lag and lead.
+  numbers into global positions.
+
+Neighbours of a row need no global position: groups go through one window, and only
+very long groups are cut.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablekit.operators.skew import frequent_keys, mark_frequent
 from tablekit.session import ensure_checkpoint_dir
 
 _LOCAL_BITS = 33
@@ -103,67 +106,48 @@ def group_index(df: DataFrame, group_cols: Sequence[str], order: Sequence[str],
             .select(*df.columns, pos_col, size_col))
 
 
-def neighbours(df: DataFrame, group_cols: Sequence[str], order: Sequence[str],
-               value_cols: Sequence[str], lags: int = 1, leads: int = 1,
-               num_partitions: int | None = None) -> DataFrame:
+def neighbours(df: DataFrame, group_cols: Sequence[str], order: Sequence[str], value_cols: Sequence[str],
+               period: Column, lags: int = 1, leads: int = 1, long_group: int = 1_000_000,
+               sized_by: DataFrame | None = None) -> DataFrame:
     """Values of the rows before and after each row within its group.
 
-    Rows are ordered by ``group_cols`` then ``order``.  For ``k`` in ``1..lags`` the
-    column ``<c>_lag<k>`` holds ``c`` of the row ``k`` places earlier in the same
-    group (NULL when there is none); ``<c>_lead<k>`` likewise for later rows.
+    For ``k`` in ``1..lags`` the column ``<c>_lag<k>`` holds ``c`` of the row ``k`` places earlier in
+    the group by ``order`` (NULL when there is none); ``<c>_lead<k>`` likewise for later rows.
 
-    The input is range-partitioned on the full key, so one group may span many
-    partitions.  Inside a partition a window gives the neighbours; for the at most
-    ``max(lags, leads)`` rows at each partition edge the neighbours come from a
-    small table holding only the edge rows of every partition.
+    One window does this for all groups of fewer than ``long_group`` rows.  Longer groups are cut by
+    ``period``, a value that never falls along ``order`` (such as the year of the time), and the few
+    rows next to a cut get their neighbours from a table of such rows alone.  ``sized_by`` may name a
+    table that is cheaper to count and holds no fewer rows per group.
     """
-    keys = list(group_cols) + list(order)
     span = max(lags, leads, 1)
-    parts = sorted_partitions(df, keys, num_partitions)
-
-    def neighbour_exprs(w: Window) -> dict[str, Column]:
-        out: dict[str, Column] = {}
-        same = {}
-        for k in range(1, lags + 1):
-            same[-k] = F.lag(F.lit(1), k).over(w).isNotNull()
-            for g in group_cols:
-                same[-k] = same[-k] & F.lag(F.col(g), k).over(w).eqNullSafe(F.col(g))
-        for k in range(1, leads + 1):
-            same[k] = F.lead(F.lit(1), k).over(w).isNotNull()
-            for g in group_cols:
-                same[k] = same[k] & F.lead(F.col(g), k).over(w).eqNullSafe(F.col(g))
-        for c in value_cols:
-            for k in range(1, lags + 1):
-                out[f"{c}_lag{k}"] = F.when(same[-k], F.lag(F.col(c), k).over(w))
-            for k in range(1, leads + 1):
-                out[f"{c}_lead{k}"] = F.when(same[k], F.lead(F.col(c), k).over(w))
-        return out
-
-    inside = Window.partitionBy("_part").orderBy("_local")
-    local = parts.withColumns(neighbour_exprs(inside))
-
-    rows_in_part = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    edge = (parts.join(F.broadcast(rows_in_part), "_part")
-            .where((F.col("_local") < span) | (F.col("_local") >= F.col("_rows") - span))
-            .drop("_rows"))
-    across = Window.orderBy("_part", "_local")
-    edge_values = edge.select("_part", "_local", *[
-        e.alias(f"_edge_{name}") for name, e in neighbour_exprs(across).items()])
-
-    rows_in_part = rows_in_part.withColumnRenamed("_rows", "_part_rows")
-    joined = (local.join(F.broadcast(rows_in_part), "_part")
-              .join(F.broadcast(edge_values), ["_part", "_local"], "left"))
-    fixed = {}
-    for c in value_cols:
-        for k in range(1, lags + 1):
-            name = f"{c}_lag{k}"
-            fixed[name] = F.when(F.col("_local") < k, F.col(f"_edge_{name}")).otherwise(F.col(name))
-        for k in range(1, leads + 1):
-            name = f"{c}_lead{k}"
-            fixed[name] = (F.when(F.col("_local") >= F.col("_part_rows") - k, F.col(f"_edge_{name}"))
-                           .otherwise(F.col(name)))
-    out = joined.withColumns(fixed)
-    return out.drop("_part", "_local", "_part_rows", *[c for c in out.columns if c.startswith("_edge_")])
+    names = {f"{c}_{way}{k}": (step, c, k) for c in value_cols
+             for way, step, n in (("lag", F.lag, lags), ("lead", F.lead, leads)) for k in range(1, n + 1)}
+
+    def near(*keys: str) -> dict[str, Column]:
+        rows = Window.partitionBy(*keys).orderBy(*order)
+        return {name: step(c, k).over(rows) for name, (step, c, k) in names.items()}
+
+    frequent = frequent_keys(df if sized_by is None else sized_by, group_cols, long_group)
+    if frequent is None:
+        return df.withColumns(near(*group_cols))
+    cut = mark_frequent(df, group_cols, frequent).withColumn("_period", F.when(F.col("_frequent"), period))
+    stretch = Window.partitionBy(*group_cols, "_period").orderBy(*order)
+    inside = cut.withColumns({**near(*group_cols, "_period"), "_row": F.row_number().over(stretch),
+                              **{f"_in_{name}": step(F.lit(1), k).over(stretch).isNotNull()
+                                 for name, (step, _, k) in names.items()}})
+    edges = (cut.where("_frequent").withColumns({
+        "_row": F.row_number().over(stretch), "_first": F.lag(F.lit(1), span).over(stretch),
+        "_last": F.lead(F.lit(1), span).over(stretch)})
+        .where(F.col("_first").isNull() | F.col("_last").isNull()).withColumns(near(*group_cols))
+        .select(*[F.col(c).alias(f"_e{i}") for i, c in enumerate([*group_cols, "_period", "_row"])],
+                F.struct(*names).alias("_edge")))
+    same = F.lit(True)
+    for i, c in enumerate([*group_cols, "_period", "_row"]):
+        same = same & F.col(c).eqNullSafe(F.col(f"_e{i}"))
+    # Long groups are few, and each has at most 2 * span edge rows per period.
+    return inside.join(F.broadcast(edges), same, "left").select(
+        *df.columns, *[F.when(F.col(f"_in_{n}") | F.col("_edge").isNull(), F.col(n)).otherwise(F.col(f"_edge.{n}")).alias(n)
+                       for n in names])
 
 
 def rank_descending(df: DataFrame, value_col: str, rank_col: str = "rank") -> DataFrame:

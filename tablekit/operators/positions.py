@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablekit.functions.numeric import mask_where
 from tablekit.operators.ordering import OrderSpec, row_index
 
 
@@ -52,6 +53,36 @@ def slice_rows(df: DataFrame, order: OrderSpec, start: int | None = None, stop:
     return indexed.where(cond)
 
 
+def range_counts(df: DataFrame, column: str, width: int) -> DataFrame:
+    """Rows per range of ``width`` of a whole-number column, and rows in all ranges before it.
+
+    Rows without a value come first.  The result (``range``, ``rows``, ``before``) has one row per
+    range in use; stored once, it serves any number of :func:`rows_between` calls.
+    """
+    counts = df.groupBy(F.floor(F.col(column) / width).alias("range")).agg(F.count(F.lit(1)).alias("rows"))
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    return counts.withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
+
+
+def rows_between(df: DataFrame, ranges: DataFrame, order: Sequence[str], width: int, start: int, stop: int,
+                 pos_col: str = "pos") -> DataFrame:
+    """Rows at the positions ``[start, stop)`` of ``order``, without numbering the whole table.
+
+    ``ranges`` are the :func:`range_counts` of the first column of ``order``.  Only the ranges that
+    hold these positions are read, a filter that reaches the file scan, and only they are sorted.
+    """
+    held = ranges.where((F.col("before") < stop) & (F.col("before") + F.col("rows") > start)).agg(
+        F.min("range").alias("first"), F.max("range").alias("last"), F.min("before").alias("before"),
+        F.count_if(F.col("range").isNull()).alias("missing")).first()
+    value = F.col(order[0])
+    inside = (value >= (held["first"] or 0) * width) & (value < ((held["last"] or 0) + 1) * width)
+    if held["first"] is None:
+        inside = F.lit(False)
+    part = df.where(inside | value.isNull() if held["missing"] else inside)
+    placed = row_index(part, order, pos_col).withColumn(pos_col, F.col(pos_col) + (held["before"] or 0))
+    return placed.where((F.col(pos_col) >= start) & (F.col(pos_col) < stop))
+
+
 def every_nth_row(df: DataFrame, order: OrderSpec, n: int, pos_col: str = "pos") -> DataFrame:
     """Rows n, 2n, 3n, ... counted from 1 (positions n-1, 2n-1, ...)."""
     if n < 1:
@@ -87,6 +118,21 @@ def mask_positions(df: DataFrame, order: OrderSpec, columns: Sequence[str] | Non
                             if c in targets else F.col(c) for c in df.columns], pos_col)
 
 
+def hide_every_nth(df: DataFrame, columns: Sequence[str], n: int, group_cols: Sequence[str],
+                   order: OrderSpec, truth_suffix: str = "_hidden") -> DataFrame:
+    """Hide every ``n``-th present value of each column within its group, for tests of how well gaps are filled.
+
+    Present values are counted from 1 in ``order``; those at n, 2n, 3n, ... become NULL and stand in
+    ``<column><truth_suffix>`` instead.  Every column is counted for itself, all in one window, so
+    a group must fit one task.
+    """
+    so_far = Window.partitionBy(*group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    chosen = df.withColumns({f"_n_{c}": F.count(c).over(so_far) % n == 0 for c in columns})
+    hidden = {c: F.col(c).isNotNull() & F.col(f"_n_{c}") for c in columns}
+    return chosen.select(*[mask_where(c, hidden[c]).alias(c) if c in hidden else F.col(c) for c in df.columns],
+                         *[mask_where(c, ~hidden[c]).alias(f"{c}{truth_suffix}") for c in columns])
+
+
 def zip_by_position(left: DataFrame, left_order: OrderSpec, right: DataFrame, right_order: OrderSpec,
                     pos_col: str = "pos") -> DataFrame:
     """Put two tables side by side by position; the shorter side is padded with NULLs.

@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegralType, NumericType
 
+from tablekit.functions.numeric import nan_to_null
 from tablekit.operators.ordering import top_rows
+from tablekit.operators.skew import frequent_keys, mark_frequent
 
 
 def select_positions(df: DataFrame, start: int | None = None, stop: int | None = None) -> DataFrame:
@@ -64,6 +66,25 @@ def group_all_numeric(df: DataFrame, keys: Sequence[str], how: str = "sum") -> D
     return df.groupBy(*keys).agg(*[agg(F.col(f"`{c}`")).alias(c) for c in cols])
 
 
+def totals_by_level(df: DataFrame, levels: dict[str, Sequence[str]], measures: Sequence[str]) -> DataFrame:
+    """Row count, sum and mean of every measure at several levels of detail, in one pass.
+
+    ``levels`` maps a level's name to its key columns.  Keys that a level leaves out are NULL there;
+    ``level`` tells such rows from those whose key is missing.  NaN counts as missing.
+    """
+    keys = list(dict.fromkeys(k for level in levels.values() for k in level))
+    plain = df.select(*keys, *[nan_to_null(m).alias(m) if t in ("double", "float") else F.col(m)
+                               for m, t in df.select(*measures).dtypes])
+    aggs = [agg(m).alias(f"{m}_{name}") for m in measures for name, agg in (("sum", F.sum), ("mean", F.avg))]
+    grouped = plain.groupingSets([[F.col(k) for k in level] for level in levels.values()], *keys).agg(
+        F.grouping_id(*keys).alias("_left_out"), F.count(F.lit(1)).alias("lines"), *aggs)
+    level_name = F.lit(None)
+    for name, level in levels.items():
+        left_out = sum(1 << i for i, k in enumerate(reversed(keys)) if k not in level)
+        level_name = F.when(F.col("_left_out") == left_out, name).otherwise(level_name)
+    return grouped.select(level_name.alias("level"), *keys, "lines", *[f"{m}_{a}" for m in measures for a in ("sum", "mean")])
+
+
 def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per column: missing and present counts, percentage missing and an any-missing flag.
 
@@ -135,13 +156,45 @@ def grand_mean(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def join_with_suffixes(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner",
-                       suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
-    """Equi-join on ``on``; other column names found on both sides get the suffixes."""
+                       suffixes: tuple[str, str] = ("_x", "_y"), null_safe: bool = False,
+                       frequent_rows: int | None = None, parts: int = 32) -> DataFrame:
+    """Equi-join on ``on``; other column names found on both sides get the suffixes.
+
+    With ``null_safe`` missing keys match each other.  With ``frequent_rows``, keys that have at least
+    so many rows on the left are dealt over ``parts`` tasks, and the right rows of these keys alone
+    are repeated for each; ``how`` is then ``inner``, ``left`` or ``full``.
+    """
     keys = set(on)
     clash = (set(left.columns) & set(right.columns)) - keys
     lft = left.select(*[F.col(f"`{c}`").alias(c + suffixes[0] if c in clash else c) for c in left.columns])
     rgt = right.select(*[F.col(f"`{c}`").alias(c + suffixes[1] if c in clash else c) for c in right.columns])
-    return lft.join(rgt, list(on), how)
+    frequent = frequent_keys(lft, on, frequent_rows) if frequent_rows else None
+    if frequent is None and not null_safe:
+        return lft.join(rgt, list(on), how)
+    if how not in ("inner", "left", "full"):
+        raise ValueError(f"no null-safe or split join of kind {how}")
+    columns = [*on, *[c for c in lft.columns if c not in keys], *[c for c in rgt.columns if c not in keys]]
+
+    def match(a: DataFrame, b: DataFrame, kind: str, extra: Sequence[str] = ()) -> DataFrame:
+        names = [*on, *extra]
+        b = b.withColumnsRenamed({k: f"_r{i}" for i, k in enumerate(names)})
+        pairs = [(F.col(k), F.col(f"_r{i}")) for i, k in enumerate(names)]
+        same = reduce(lambda x, y: x & y, [x.eqNullSafe(y) if null_safe else x == y for x, y in pairs])
+        joined = a.join(b, same, kind)
+        return joined if kind == "left_anti" else joined.select(
+            *[F.coalesce(x, y).alias(k) for k, (x, y) in zip(on, pairs)], *columns[len(on):])
+
+    if frequent is None:
+        return match(lft, rgt, how)
+    spread = F.when(F.col("_frequent"), F.pmod(F.xxhash64(*lft.columns), F.lit(parts)).cast("int")).otherwise(0)
+    every = F.when(F.col("_frequent"), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
+    dealt = match(mark_frequent(lft, on, frequent).withColumn("_part", spread).drop("_frequent"),
+                  mark_frequent(rgt, on, frequent).withColumn("_part", F.explode(every)).drop("_frequent"),
+                  "inner" if how == "inner" else "left", ["_part"])
+    if how != "full":
+        return dealt
+    alone = match(rgt, lft.select(*on).distinct(), "left_anti")
+    return dealt.unionByName(alone, allowMissingColumns=True)
 
 
 def filter_above_scalar(groups: DataFrame, column: str, scalar: DataFrame) -> DataFrame:

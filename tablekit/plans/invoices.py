@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tablekit.functions.dates import business_month_label, last_weekday_of_month, month_span
+from tablekit.functions.dates import (business_month_label, last_weekday_of_month, month_span, month_to_day,
+                                      parse_date)
 from tablekit.operators import chartdata
 from tablekit.operators.aggregate import (box_stats, describe_numeric, exact_percentiles, share_of_total,
                                          top_value, weekly_totals)
 from tablekit.operators.ordering import row_index, top_rows
-from tablekit.operators.reshape import null_counts
+from tablekit.operators.reshape import join_with_suffixes, null_counts, numeric_columns, totals_by_level
 from tablekit.operators.setops import difference
-from tablekit.plans.tables import read_table
+from tablekit.plans.tables import read_table, table_path
 from tablekit.session import ensure_checkpoint_dir
+from tablekit.sources.files import unescape_text
 
 
 def load_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,6 +342,55 @@ def products_bought_together(spark: SparkSession, data_dir: str, percent: int =
                         confidence.alias("confidence"), (confidence / (F.col("held_b") / n)).alias("lift"))
 
 
+def invoice_totals_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum and mean of every numeric measure per country and month, per country, and overall.
+
+    Measures come from the table's own schema, so a numeric column added later is included;
+    columns named as ids are not measures.
+    """
+    lines = spark.read.parquet(table_path(data_dir, "invoice_lines"))
+    measures = [c for c in numeric_columns(lines) if not c.endswith("_id")]
+    return totals_by_level(lines.withColumn("month", _month("invoice_ts")),
+                           {"month": ["country", "month"], "country": ["country"], "all": []}, measures)
+
+
+def _month(c: str) -> F.Column:
+    return F.trunc(F.col(c).cast("date"), "month")
+
+
+def invoice_months_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity and revenue per customer, country and product in each month, beside the month before.
+
+    Lines are summed first, so the join holds one row per key and month; missing customers match.
+    """
+    keys = ["month", "customer_id", "country", "stock_code"]
+    totals = (load_invoices(spark, data_dir).withColumn("month", _month("invoice_ts")).groupBy(*keys)
+              .agg(F.sum("quantity").alias("quantity"), F.sum(_revenue()).alias("revenue")))
+    span = load_invoices(spark, data_dir).agg(F.min("invoice_ts").alias("first"), F.max("invoice_ts").alias("last"))
+    first, last = span.select(_month("first"), _month("last")).first()
+    before = totals.withColumn("month", F.add_months("month", 1)).where(F.col("month") <= F.lit(last))
+    return join_with_suffixes(before, totals.where(F.col("month") > F.lit(first)), keys, "full", null_safe=True).select(
+        *keys, "quantity_x", "revenue_x", "quantity_y", "revenue_y")
+
+
+PAYMENT_DAY = 4
+
+
+def payment_dates(statement: DataFrame) -> DataFrame:
+    """Invoice and payment date from the lines of a text statement (column ``value``).
+
+    A line holds the invoice number, its date such as ``01 Jan 2010`` and the month to pay in such
+    as ``Jan 2010``, set apart by tabs; payment is due on the 4th of that month.  Month names are
+    English whatever the machine's language.  Text that is no date gives NULL.
+    """
+    def field(i: int) -> F.Column:
+        return F.regexp_extract("value", r"^(.*)\t([^\t]*)\t([^\t]*)$", i)
+
+    return unescape_text(statement.select(
+        F.nullif(field(1), F.lit("")).alias("invoice_no"), parse_date(field(2)).alias("invoice_date"),
+        month_to_day(field(3), PAYMENT_DAY).alias("payment_date")))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 TOP_INVOICE_LINES_BY_REVENUE_SQL = """
@@ -553,3 +604,24 @@ SELECT product_a, product_b, baskets, baskets / n AS support, baskets / i.held A
        baskets / i.held / (j.held / n) AS lift
 FROM p, n, h i, h j WHERE i.stock_code = product_a AND j.stock_code = product_b AND 100 * baskets >= n
 """
+
+INVOICE_TOTALS_BY_LEVEL_SQL = """
+WITH l AS (SELECT country, CAST(date_trunc('month', invoice_ts) AS DATE) AS month, quantity,
+                  CASE WHEN NOT isnan(unit_price) THEN unit_price END AS unit_price FROM invoice_lines)
+SELECT CASE grouping(country, month) WHEN 0 THEN 'month' WHEN 1 THEN 'country' ELSE 'all' END AS level, country, month,
+       COUNT(*) AS lines, CAST(SUM(quantity) AS BIGINT) AS quantity_sum, AVG(quantity) AS quantity_mean,
+       SUM(unit_price) AS unit_price_sum, AVG(unit_price) AS unit_price_mean
+FROM l GROUP BY GROUPING SETS ((country, month), (country), ())
+"""
+
+INVOICE_MONTHS_SIDE_BY_SIDE_SQL = """
+WITH t AS (SELECT CAST(date_trunc('month', invoice_ts) AS DATE) AS month, customer_id, country, stock_code,
+                  SUM(quantity) AS quantity, SUM(quantity * unit_price) AS revenue
+           FROM invoice_lines GROUP BY ALL),
+s AS (SELECT CAST(month + INTERVAL 1 MONTH AS DATE) AS month, customer_id, country, stock_code,
+             quantity AS qx, revenue AS rx, NULL AS qy, NULL AS ry FROM t
+      UNION ALL SELECT month, customer_id, country, stock_code, NULL, NULL, quantity, revenue FROM t)
+SELECT month, customer_id, country, stock_code, CAST(MAX(qx) AS BIGINT) AS quantity_x, MAX(rx) AS revenue_x,
+       CAST(MAX(qy) AS BIGINT) AS quantity_y, MAX(ry) AS revenue_y
+FROM s WHERE month > (SELECT MIN(month) FROM t) AND month <= (SELECT MAX(month) FROM t) GROUP BY 1, 2, 3, 4
+"""

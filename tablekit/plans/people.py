@@ -11,11 +11,14 @@ import itertools
 import math
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions.text import EMAIL_PATTERN, first_cap, matches_whole, title_case
-from tablekit.operators.ordering import row_index
+from tablekit.functions.udfs import column_udf
+from tablekit.operators.ordering import group_index, row_index
 from tablekit.operators.reshape import null_counts
 from tablekit.plans.tables import read_table
 from tablekit.session import ensure_checkpoint_dir
@@ -195,6 +198,40 @@ def people_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("value").agg(F.count("*").alias("count"), F.count_distinct("name").cast("int").alias("columns")))
 
 
+# Letters that compatibility decomposition leaves whole, and their plain spelling.
+PLAIN_LETTERS = {"ß": "ss", "ł": "l", "ø": "o", "æ": "ae"}
+
+
+def _plain_letters(names: pa.Array) -> pa.Array:
+    """Names in the letters a to z alone: decomposed, lower-cased, all other characters dropped."""
+    plain = pc.utf8_lower(pc.utf8_normalize(pc.fill_null(names, ""), "NFKD"))
+    for letter, spelt in PLAIN_LETTERS.items():
+        plain = pc.replace_substring(plain, letter, spelt)
+    return pc.replace_substring_regex(plain, "[^a-z]", "")
+
+
+def login_names(people: DataFrame) -> DataFrame:
+    """A login of its own for every contact: first initial and last name in plain letters.
+
+    Without a last name it is the first name, without either ``user``.  Contacts with the same
+    result are numbered by id; the second and later ones carry their number.
+    """
+    plain = column_udf(_plain_letters, "string")
+    first, last = F.col("_first"), F.col("_last")
+    base = F.when(last != "", F.concat(F.substring(first, 1, 1), last)).when(first != "", first).otherwise("user")
+    named = people.select("person_id", "first_name", "last_name", plain("first_name").alias("_first"),
+                          plain("last_name").alias("_last")).withColumn("_base", base)
+    number = F.col("_place") + 1
+    return group_index(named, ["_base"], ["person_id", "first_name", "last_name"], "_place", "_all").select(
+        "person_id", "first_name", "last_name",
+        F.when(number == 1, F.col("_base")).otherwise(F.concat("_base", number.cast("string"))).alias("login"))
+
+
+def people_login_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every contact with a login name that no other contact has."""
+    return login_names(read_table(spark, data_dir, "people"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 PEOPLE_PROFILE_SQL = """

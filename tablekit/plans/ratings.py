@@ -8,7 +8,10 @@ the two that describe the raw table (key uniqueness and the star cube).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import uuid
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions.dates import epoch_parts, epoch_to_timestamp, epoch_to_utc_date
@@ -16,8 +19,10 @@ from tablekit.functions.numeric import keyed_uniform, nan_to_null
 from tablekit.operators import chartdata
 from tablekit.operators.groups import for_each_group_in_batches
 from tablekit.operators.ordering import neighbours, rank_descending, row_index
+from tablekit.operators.positions import range_counts, rows_between
 from tablekit.plans.tables import read_table
 from tablekit.session import ensure_checkpoint_dir, new_output_path
+from tablekit.sources.files import folder_exists
 
 # The ten valid star values, 0.5 to 5.0 in steps of 0.5.
 STARS = [0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0]
@@ -107,45 +112,68 @@ def ratings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- current rating per pair
 
-_EVENT = "struct<ts:bigint,rating:double>"
+EVENTS_SCHEMA = "user_id bigint, movie_id bigint, events array<struct<ts:bigint,rating:double>>"
+COMMIT_SCHEMA = "version bigint, bucket int, folder string"
+BUCKETS = 16
+
+
+def current_folders(spark: SparkSession, table: str) -> tuple[int, dict[int, str]]:
+    """The last version of the table at ``table``, and the folder with each bucket's current rows."""
+    if not folder_exists(spark, f"{table}/commits"):
+        return 0, {}
+    rows = spark.read.schema(COMMIT_SCHEMA).json(f"{table}/commits").groupBy("bucket").agg(
+        F.max("version").alias("version"), F.max_by("folder", "version").alias("folder")).collect()
+    return max((r["version"] for r in rows), default=0), {r["bucket"]: r["folder"] for r in rows}
+
 
+def merge_latest(spark: SparkSession, table: str, batch: DataFrame, buckets: int = BUCKETS) -> None:
+    """Merge a batch of valid rating events into the per-pair table in the folder ``table``.
 
-def merge_latest(spark: SparkSession, current_path: str | None, batch: DataFrame, new_path: str) -> str:
-    """Merge a batch of valid rating events into the per-pair table at ``current_path``.
+    The table keeps, per (user_id, movie_id), the distinct (ts, rating) events seen so far.  Merging
+    is a set union, so applying a batch twice, or batches in any order, gives the same table.
 
-    The table keeps, per (user_id, movie_id), the distinct (ts, rating) events seen so
-    far; the current rating is the event with the largest ts, then the largest
-    rating.  Merging is a set union, so applying a batch twice, or batches in any
-    order, gives the same table.  The result goes to ``new_path`` (a fresh folder,
-    published only when complete); the caller keeps ``new_path`` as the new version.
+    Users are dealt over ``buckets`` (the same number for every merge), and only the buckets that the
+    batch touches are written anew, into a folder of their own.  One small record then makes these
+    current.  A run that stops before it leaves the table as it was, and the batch can be merged
+    again.  Former versions of a bucket are left for the table's owner to remove.
     """
-    incoming = (batch.groupBy("user_id", "movie_id")
-                .agg(F.array_distinct(F.collect_list(F.struct("ts", "rating"))).alias("_new")))
-    if current_path is None:
-        merged = incoming.select("user_id", "movie_id", F.array_sort("_new").alias("events"))
-    else:
-        state = spark.read.parquet(current_path).select("user_id", "movie_id", "events")
-        empty = F.array().cast(f"array<{_EVENT}>")
-        merged = (state.join(incoming, ["user_id", "movie_id"], "full")
-                  .select("user_id", "movie_id",
-                          F.array_sort(F.array_union(F.coalesce("events", empty),
-                                                     F.coalesce("_new", empty))).alias("events")))
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
+    incoming = batch.groupBy("user_id", "movie_id").agg(F.collect_set(F.struct("ts", "rating")).alias("_new"))
+    touched = [r[0] for r in batch.select(bucket.alias("bucket")).distinct().collect()]
+    if not touched:
+        return
+    version, folders = current_folders(spark, table)
+    stored = [folders[b] for b in touched if b in folders]
+    state = (spark.read.schema(EVENTS_SCHEMA).parquet(*stored) if stored else spark.createDataFrame([], EVENTS_SCHEMA))
+    merged = state.join(incoming, ["user_id", "movie_id"], "full").select(
+        "user_id", "movie_id", F.coalesce(F.array_union("events", "_new"), "events", "_new").alias("events"), bucket.alias("bucket"))
+    folder = f"{table}/data-{uuid.uuid4().hex}"
+    merged.hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(folder)
+    record = [(version + 1, b, f"{folder}/bucket={b}") for b in touched]
+    spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{table}/commits")
+
+
+def read_latest(spark: SparkSession, table: str) -> DataFrame:
+    """The current rating of every (user, movie): the event with the largest ts, then the largest rating."""
+    folders = [*current_folders(spark, table)[1].values()]
+    events = spark.read.schema(EVENTS_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], EVENTS_SCHEMA)
     latest = F.array_max("events")
-    (merged.select("user_id", "movie_id",
-                   latest.getField("rating").alias("rating"), latest.getField("ts").alias("ts"),
-                   F.size("events").cast("long").alias("n_events"), "events")
-     .write.parquet(new_path))
-    return new_path
+    return events.select("user_id", "movie_id", latest["rating"].alias("rating"), latest["ts"].alias("ts"),
+                         F.size("events").cast("long").alias("n_events"))
 
 
-def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("user_id", "movie_id", "rating", "ts", "n_events")
+# Starts of the periods whose ratings arrive as one batch each (2008 and 2016, UTC).
+BATCH_STARTS = [1199145600, 1451606400]
 
 
 def ratings_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current rating per (user, movie): the latest event wins, with the event count."""
-    path = merge_latest(spark, None, _valid(spark, data_dir), new_output_path(spark, "ratings_latest"))
-    return read_latest(spark, path)
+    """One current rating per (user, movie), merged from one batch of events per period."""
+    table = new_output_path(spark, "ratings_latest")
+    valid, ts = _valid(spark, data_dir), F.col("ts")
+    for start, end in zip([None, *BATCH_STARTS], [*BATCH_STARTS, None]):
+        inside = (ts >= start if start else F.lit(True)) & (ts < end if end else F.lit(True))
+        merge_latest(spark, table, valid.where(inside))
+    return read_latest(spark, table)
 
 
 # ---------------------------------------------------------------- raw-table profiles
@@ -307,16 +335,18 @@ def ratings_sample_10pct(spark: SparkSession, data_dir: str) -> DataFrame:
 USER_ORDER = ["ts", "movie_id", "rating"]
 
 
-def user_rating_lag_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_rating_lag_lead(spark: SparkSession, data_dir: str, long_user: int = 1_000_000) -> DataFrame:
     """Each valid rating with the user's previous and next rating in time order."""
-    nb = neighbours(_valid(spark, data_dir), ["user_id"], USER_ORDER, ["rating"], lags=1, leads=1)
+    nb = neighbours(_valid(spark, data_dir), ["user_id"], USER_ORDER, ["rating"], rating_year(),
+                    long_group=long_user, sized_by=load_ratings(spark, data_dir))
     return nb.select("user_id", "movie_id", "ts", "rating",
                      F.col("rating_lag1").alias("prev_rating"), F.col("rating_lead1").alias("next_rating"))
 
 
-def user_rating_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_rating_intervals(spark: SparkSession, data_dir: str, long_user: int = 1_000_000) -> DataFrame:
     """Seconds since the user's previous rating and the change of that gap (0 where undefined)."""
-    nb = neighbours(_valid(spark, data_dir), ["user_id"], USER_ORDER, ["ts"], lags=2, leads=0)
+    nb = neighbours(_valid(spark, data_dir), ["user_id"], USER_ORDER, ["ts"], rating_year(), lags=2, leads=0,
+                    long_group=long_user, sized_by=load_ratings(spark, data_dir))
     gap = F.coalesce(F.col("ts") - F.col("ts_lag1"), F.lit(0))
     prev_gap = F.coalesce(F.col("ts_lag1") - F.col("ts_lag2"), F.lit(0))
     return nb.select("user_id", "movie_id", "ts", "rating",
@@ -337,6 +367,31 @@ def ratings_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexed.join(ranked, "user_id").select("user_id", "movie_id", "ts", "rating", "pos", "user_rank")
 
 
+PAGE_ROWS = 1000
+DAY_SECONDS = 86400
+RATING_ORDER = ["ts", "user_id", "movie_id", "rating"]
+
+
+def ratings_page(valid: DataFrame, days: DataFrame, page: int, page_rows: int = PAGE_ROWS) -> DataFrame:
+    """One page (from 0) of the ratings in time order; ``days`` holds their counts per day."""
+    rows = rows_between(valid, days, RATING_ORDER, DAY_SECONDS, page * page_rows, (page + 1) * page_rows)
+    return rows.select(F.lit(page).cast("long").alias("page"), "pos", "user_id", "movie_id", "ts", "rating")
+
+
+def ratings_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first, the middle and the last page of 1,000 ratings in time order.
+
+    Counts per day are written once; each page then reads only the days that it touches.
+    """
+    valid = _valid(spark, data_dir)
+    path = new_output_path(spark, "rating_days")
+    range_counts(valid, "ts", DAY_SECONDS).write.parquet(path)
+    days = spark.read.parquet(path)
+    pages = -(-(days.agg(F.sum("rows")).first()[0] or 0) // PAGE_ROWS)
+    wanted = sorted({0, pages // 2, max(pages - 1, 0)})
+    return reduce(DataFrame.unionByName, [ratings_page(valid, days, p) for p in wanted])
+
+
 # ---------------------------------------------------------------- user code per group
 
 USER_SUMMARY_SCHEMA = "user_id bigint, ratings bigint, mean_rating double, first_ts bigint, last_ts bigint"
@@ -495,3 +550,11 @@ SELECT CAST(hour(rated) AS INTEGER) AS hour,
        {", ".join(f"AVG(rating) FILTER (WHERE isodow(rated) = {k}) AS {name}" for k, name in enumerate(WEEKDAYS, 1))}
 FROM t GROUP BY 1
 """
+
+RATINGS_PAGES_SQL = f"""
+WITH {VALID_RATINGS_CTE},
+p AS (SELECT row_number() OVER (ORDER BY ts, user_id, movie_id, rating) - 1 AS pos, * FROM valid),
+n AS (SELECT CAST(ceil(COUNT(*) / {PAGE_ROWS}.0) AS BIGINT) AS pages FROM valid)
+SELECT pos // {PAGE_ROWS} AS page, pos, user_id, movie_id, ts, rating FROM p, n
+WHERE pos // {PAGE_ROWS} IN (0, pages // 2, pages - 1)
+"""

@@ -1,7 +1,7 @@
 """Staff reports: age filters and fills, department means, a ranked project report, word counts.
 
 The project report is written both as a headered CSV folder and as a JSON Lines
-folder, each a fresh folder under the shared output location.
+folder; each new version takes the place of the last one.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tablekit.functions.text import WORD_PATTERN, strip_space
 from tablekit.operators.ordering import rank_descending, row_index
 from tablekit.plans.tables import read_table
-from tablekit.session import new_output_path
-from tablekit.sources.files import read_csv_typed, read_json_typed, write_csv, write_json
+from tablekit.session import shared_dir
+from tablekit.sources.files import (escape_text, read_csv_typed, read_json_typed, unescape_text, write_csv,
+                                    write_json)
 
 DEFAULT_AGE = 30
 
@@ -57,17 +58,23 @@ def project_report(employees: DataFrame, projects: DataFrame) -> DataFrame:
         "emp_id", "name", "age", "department", "projects", "rank")
 
 
-def employee_project_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staff ranked by project count, written as a CSV folder and a JSON Lines folder.
+def write_project_report(report: DataFrame, folder: str) -> None:
+    """Write the report to ``folder``/csv (headered, text escaped) and ``folder``/json, in place of earlier versions."""
+    write_csv(escape_text(report), f"{folder}/csv", replace=True)
+    write_json(report, f"{folder}/json", replace=True)
+
+
+def read_project_report(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The current CSV and JSON versions of the report, both typed alike."""
+    return (unescape_text(read_csv_typed(spark, f"{folder}/csv", PROJECT_REPORT_SCHEMA)),
+            read_json_typed(spark, f"{folder}/json", PROJECT_REPORT_SCHEMA))
 
-    Both folders are read back with the declared schema; the JSON copy is returned.
-    """
+
+def employee_project_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff ranked by project count; also written as the current CSV and JSON Lines report."""
     report = project_report(load_employees(spark, data_dir), read_table(spark, data_dir, "staff_projects"))
-    base = new_output_path(spark, "employee_project_report")
-    write_csv(report, f"{base}/csv")
-    write_json(report, f"{base}/json")
-    read_csv_typed(spark, f"{base}/csv", PROJECT_REPORT_SCHEMA)
-    return read_json_typed(spark, f"{base}/json", PROJECT_REPORT_SCHEMA)
+    write_project_report(report, f"{shared_dir(spark)}/tablekit/employee_project_report")
+    return report
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:

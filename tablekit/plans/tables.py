@@ -22,6 +22,7 @@ SCHEMAS: dict[str, str] = {
                       "invoice_ts timestamp_ntz, unit_price double, customer_id bigint, country string"),
     "menu_orders": ("order_id bigint, quantity int, item_name string, "
                     "choice_description string, item_price string"),
+    "export_text": "line_id bigint, file_id bigint, value string",
     "wind_text": "line_id bigint, file_id bigint, value string",
     "wind_daily": ("network_id bigint, yr int, mo int, dy int, aln double, brk double, cdr double, "
                    "dun double, elm double, fen double, glr double, hsk double, ivr double, "

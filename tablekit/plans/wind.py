@@ -21,6 +21,7 @@ from tablekit.functions.rows import row_min_max_ratio, row_nth_largest, row_stat
 from tablekit.operators.aggregate import describe_numeric
 from tablekit.operators.chartdata import pair_grid
 from tablekit.operators.ordering import row_index
+from tablekit.operators.positions import hide_every_nth
 from tablekit.operators.reshape import label_of_max
 from tablekit.plans.tables import STATIONS, read_table
 from tablekit.session import new_output_path
@@ -311,6 +312,25 @@ def wind_text_load(spark: SparkSession, data_dir: str) -> DataFrame:
             .where("speed is not null"))
 
 
+def wind_imputation_error(spark: SparkSession, data_dir: str, every: int = 5) -> DataFrame:
+    """How far mean-filled readings miss: every fifth known reading is hidden, filled and compared.
+
+    A network has one row per day, so its days fit one task; hiding, the means of what is left and
+    the errors all use the same partitioning by network.
+    """
+    masked = hide_every_nth(_wind(spark, data_dir), STATIONS, every, ["network_id"], ["obs_date", *STATIONS])
+    network = Window.partitionBy("network_id")
+    filled = masked.withColumns({f"_fill_{s}": F.avg(s).over(network) for s in STATIONS})
+    aggs = []
+    for s in STATIONS:
+        miss = F.col(f"_fill_{s}") - F.col(f"{s}_hidden")
+        aggs.append(F.struct(F.lit(s).alias("station"), F.count(f"{s}_hidden").alias("hidden"),
+                             F.max(f"_fill_{s}").alias("fill"), F.avg(F.abs(miss)).alias("mae"),
+                             F.sqrt(F.avg(miss * miss)).alias("rmse")))
+    return (filled.groupBy("network_id").agg(F.array(*aggs).alias("_s"))
+            .select("network_id", F.explode("_s").alias("_s")).select("network_id", "_s.*").where("hidden > 0"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _STATION_LIST = ", ".join(STATIONS)
@@ -468,3 +488,15 @@ d AS (SELECT *, try_cast(concat(1900 + try_cast(f[1] AS INTEGER), '-', f[2], '-'
 s AS (SELECT line_id, file_id, obs_date, unnest({STATIONS}) AS station, unnest(f[4:]) AS speed FROM d WHERE obs_date IS NOT NULL)
 SELECT line_id, file_id, obs_date, station, CAST(speed AS DOUBLE) AS speed FROM s WHERE speed <> 'NaN'
 """
+
+WIND_IMPUTATION_ERROR_SQL = f"""
+WITH w AS ({WIND_LOAD_SQL}),
+p AS ({" UNION ALL ".join(
+    f"SELECT network_id, '{s}' AS station, {s} AS speed, row_number() OVER (PARTITION BY network_id ORDER BY obs_date, "
+    f"{', '.join(f'{c} NULLS FIRST' for c in STATIONS)}) AS n FROM w WHERE {s} IS NOT NULL" for s in STATIONS)}),
+f AS (SELECT network_id, station, AVG(speed) AS fill FROM p WHERE n % 5 <> 0 GROUP BY 1, 2)
+SELECT p.network_id, p.station, COUNT(*) AS hidden, ANY_VALUE(fill) AS fill, AVG(abs(fill - speed)) AS mae,
+       sqrt(AVG((fill - speed) * (fill - speed))) AS rmse
+FROM p JOIN f ON p.network_id IS NOT DISTINCT FROM f.network_id AND p.station = f.station
+WHERE n % 5 = 0 GROUP BY 1, 2
+"""

@@ -11,7 +11,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.6g}")
+        return float(f"{v * (1 + 1e-12):.6g}")  # so that values halfway between two roundings go one way
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):

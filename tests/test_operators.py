@@ -11,6 +11,7 @@ import math
 from collections import Counter
 
 import pandas as pd
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -363,3 +364,93 @@ def test_group_index_over_many_partitions(spark):
         own = sorted((r.pos, r.n) for r in got if r.g == g)
         assert [p for p, _ in own] == list(range(len(own))) and [n for _, n in own] == sorted(n for _, n in own)
         assert {r.group_size for r in got if r.g == g} == {len(own)}
+
+
+# ---------------------------------------------------------------- long groups and frequent keys
+
+def _neighbour_rows(spark, rows, **options):
+    table = spark.createDataFrame(rows, "g string, t int, v int")
+    got = ordering.neighbours(table, ["g"], ["t", "v"], ["v"], F.floor(F.col("t") / 10), lags=2, leads=2, **options)
+    assert got.columns == ["g", "t", "v", "v_lag1", "v_lag2", "v_lead1", "v_lead2"]
+    return Counter(tuple(r) for r in got.collect())
+
+
+def test_neighbours_of_long_groups(spark):
+    """Groups cut by period give the neighbours of one plain window, also across short and empty periods."""
+    rows = [("long", t, v) for t, v in [(1, 1), (2, None), (11, 3), (35, 4), (36, 5), (37, 6), (38, 7), (39, 8), (70, 9)]]
+    rows += [("short", 5, 1), ("short", 15, 2), (None, 1, 1), (None, 12, 2), (None, 13, 3), ("one", 1, 1)]
+    want = Counter()
+    for g in {r[0] for r in rows}:
+        own = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2] or 0))
+        for i, r in enumerate(own):
+            near = [own[j][2] if 0 <= j < len(own) else None for j in (i - 1, i - 2, i + 1, i + 2)]
+            want[(*r, *near)] += 1
+    assert _neighbour_rows(spark, rows) == want
+    assert _neighbour_rows(spark, rows, long_group=3) == want
+    assert _neighbour_rows(spark, rows, long_group=1) == want
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "full"])
+@pytest.mark.parametrize("frequent_rows", [None, 50])
+def test_null_safe_join_with_a_frequent_key(spark, how, frequent_rows):
+    left = [("hot", i % 7) for i in range(400)] + [(None, i) for i in range(60)] + [("a", 1), ("a", 1), ("b", 2)]
+    right = [("hot", 10), ("hot", 11), (None, 12), ("a", None), ("c", 14), ("c", 14)]
+    want = Counter((k, x, y) for k, x in left for j, y in right if k == j)
+    if how != "inner":
+        want += Counter((k, x, None) for k, x in left if k not in {j for j, _ in right})
+    if how == "full":
+        want += Counter((j, None, y) for j, y in right if j not in {k for k, _ in left})
+    got = reshape.join_with_suffixes(spark.createDataFrame(left, "k string, v int"), spark.createDataFrame(right, "k string, v int"),
+                                     ["k"], how, null_safe=True, frequent_rows=frequent_rows, parts=4)
+    assert got.columns == ["k", "v_x", "v_y"]
+    assert Counter(tuple(r) for r in got.collect()) == want
+
+
+def test_rows_between_positions(spark):
+    """Any stretch of positions equals that of a full sort; missing times come first."""
+    rows = [(None if i % 40 == 0 else i * 7919 % 300 - 50, i) for i in range(400)]
+    table = spark.createDataFrame(rows, "t int, id int")
+    ranges = positions.range_counts(table, "t", 25)
+    ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+    for start, stop in [(0, 5), (5, 30), (190, 210), (399, 500), (500, 510), (0, 400)]:
+        got = positions.rows_between(table, ranges, ["t", "id"], 25, start, stop).orderBy("pos").collect()
+        assert [tuple(r) for r in got] == [(*r, start + i) for i, r in enumerate(ordered[start:stop])]
+
+
+def test_totals_follow_the_schema(spark):
+    rows = [("a", None, 1, 2.0, 3), ("a", 1, 2, float("nan"), 4), (None, 1, 5, None, 5)]
+    table = spark.createDataFrame(rows, "k string, m int, x int, y double, later long")
+    got = reshape.totals_by_level(table, {"fine": ["k", "m"], "k": ["k"], "all": []}, ["x", "y", "later"])
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in got.collect()}
+    assert len(found) == 6
+    assert found["all", None, None] == (3, 8, 8 / 3, 2.0, 2.0, 12, 4.0)
+    assert found["k", None, None] == (1, 5, 5.0, None, None, 5, 5.0)
+    assert found["fine", "a", 1] == (1, 2, 2.0, None, None, 4, 4.0)
+
+
+def test_hide_every_nth_present_value(spark):
+    rows = [("g", i, None if i == 2 else float(i)) for i in range(1, 8)] + [(None, 1, 5.0)]
+    got = positions.hide_every_nth(spark.createDataFrame(rows, "g string, t int, v double"), ["v"], 3, ["g"], ["t"])
+    hidden = {(r.g, r.t): (r.v, r.v_hidden) for r in got.collect()}
+    assert [t for (g, t), (v, h) in hidden.items() if h is not None] == [4, 7]
+    assert hidden["g", 4] == (None, 4.0) and hidden["g", 2] == (None, None) and hidden[None, 1] == (5.0, None)
+
+
+def test_column_udf_gets_whole_columns(spark):
+    joined = udfs.column_udf(lambda a, b: pc.binary_join_element_wise(a, pc.fill_null(b, "?"), "-"), "string")
+    table = spark.createDataFrame([("x", "y"), ("x", None), (None, "y")], "a string, b string")
+    assert [r[0] for r in table.select(joined("a", "b")).collect()] == ["x-y", "x-?", None]
+
+
+# ---------------------------------------------------------------- replacing folders
+
+def test_replaced_folder_holds_the_new_version_only(spark, tmp_path):
+    path = str(tmp_path / "out")
+    for n in (5, 3):
+        files.write_csv(spark.range(n).toDF("id"), path, replace=True)
+    assert spark.read.option("header", True).csv(path).count() == 3
+    kept = [p for p in tmp_path.iterdir() if p.name.startswith("out.before-")]
+    assert len(kept) == 1 and spark.read.option("header", True).csv(str(kept[0])).count() == 5
+    with pytest.raises(OSError):
+        files.take_place(spark, str(tmp_path / "missing"), path)
+    assert spark.read.option("header", True).csv(path).count() == 3

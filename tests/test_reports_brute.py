@@ -7,8 +7,11 @@ tables and on the odd copy (nulls, repeated rows, repeated keys).
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import re
+import unicodedata
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -16,9 +19,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from bags import assert_same_bag
-from tablekit.plans import invoices, movies, people, ratings, wind
+from tablekit.plans import invoices, movies, people, ratings, staff, wind
 from tablekit.plans.ratings import STARS, keyed_sample
-from tablekit.plans.tables import STATIONS
+from tablekit.plans.tables import SCHEMAS, STATIONS
 
 TITLE_YEAR = re.compile(r"(?s)^(.*?)\s*\((\d{4})\)\s*$", re.ASCII)
 ANY_YEAR = re.compile(r"\((\d{4})\)", re.ASCII)
@@ -399,3 +402,53 @@ def test_chi_square_of_counts_beyond_a_long(spark):
     df = spark.range(8_000_000).selectExpr("cast(id % 2 as string) a", "cast(id % 2 as string) b")
     r = people.chi_square_tests(df, ["a"], "b").first()
     assert close(r["statistic"], 8_000_000.0, rel=1e-9) and r["p_value"] == 0.0
+
+
+# ---------------------------------------------------------------- written reports, texts and logins
+
+def test_project_report_replaces_both_folders(spark, tmp_path):
+    """Two runs leave the second report alone, equal in both formats; empty text and NULL stay apart."""
+    folder = str(tmp_path / "report")
+    projects = spark.createDataFrame([(1, 5), (2, None), (3, 5)], SCHEMAS["staff_projects"])
+    people = [(1, "", 30, None), (2, None, None, 'a "quoted", one'), (3, "back\\slash\nline ", 20, "x")]
+    for n in (3, 2):
+        report = staff.project_report(spark.createDataFrame(people[:n], SCHEMAS["employees"]), projects)
+        staff.write_project_report(report, folder)
+        for stored in staff.read_project_report(spark, folder):
+            assert_same_bag(stored.collect(), report.collect())
+
+
+def test_payment_dates_of_odd_lines(spark):
+    lines = ["A1\t01 Jan 2010\tJan 2010", "a\tb\t31 Dec 1999\tFeb 2000", "\t29 Feb 2012\tMai 2012", "no date", ""]
+    got = [tuple(r) for r in invoices.payment_dates(spark.createDataFrame([(x,) for x in lines], "value string")).collect()]
+    assert got == [("A1", dt.date(2010, 1, 1), dt.date(2010, 1, 4)), ("a\tb", dt.date(1999, 12, 31), dt.date(2000, 2, 4)),
+                   (None, dt.date(2012, 2, 29), None), (None, None, None), (None, None, None)]
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_login_names(spark, request, folder):
+    """Logins equal those built name by name, for the stored contacts and some made-up ones."""
+    stored = people.load_people(spark, request.getfixturevalue(folder)).select("person_id", "first_name", "last_name")
+    made_up = [(10**6 + i, *n) for i, n in enumerate([
+        ("Łucja", "Żabiński"), ("lu", "zabinski"), (None, None), ("", "--"), ("Ångström", None), ("ẞtraße", "Æø ﬁ"),
+        ("李", "王"), ("L", "Zabinski"), ("user", None), ("İx", "O'Neil-Ω")])]
+    rows = [tuple(r) for r in stored.collect()] + made_up
+
+    def plain(name):
+        text = unicodedata.normalize("NFKD", name or "").lower()
+        for letter, spelt in (("ß", "ss"), ("ł", "l"), ("ø", "o"), ("æ", "ae")):
+            text = text.replace(letter, spelt)
+        return "".join(c for c in text if "a" <= c <= "z")
+
+    used, want = Counter(), []
+    for i, first, last in sorted(rows, key=lambda r: r[0]):
+        base = plain(first)[:1] + plain(last) if plain(last) else plain(first) or "user"
+        used[base] += 1
+        want.append((i, first, last, base + (str(used[base]) if used[base] > 1 else "")))
+    got = [tuple(r) for r in people.login_names(spark.createDataFrame(rows, stored.schema)).collect()]
+    assert sorted(got) == want and len({r[3] for r in got}) == len(got)
+
+
+@pytest.mark.parametrize("report", [ratings.user_rating_lag_lead, ratings.user_rating_intervals])
+def test_long_users_change_no_result(spark, small_dir, report):
+    assert_same_bag(report(spark, small_dir, long_user=60).collect(), report(spark, small_dir).collect())
