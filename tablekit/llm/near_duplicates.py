@@ -86,6 +86,55 @@ def _verifier(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]],
     return verify
 
 
+def _shingler(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The shingle set of every text as one binary value."""
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = text_column(batch, "text")
+            for a, b in text_slices(texts):
+                found, first = shingle_sets(split_words(texts[a:b], lower=True), width)
+                sets = pa.Array.from_buffers(pa.binary(), b - a, [
+                    None, pa.py_buffer((first * 8).astype(np.int32)), pa.py_buffer(found)])
+                yield pa.RecordBatch.from_arrays([batch.column("id")[a:b], sets], ["member", "shingles"])
+
+    return shingle
+
+
+def _linker(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Links that join the components of one block of nodes, no more of them than it has nodes."""
+    def link(block: pa.Table) -> pa.Table:
+        nodes, groups = block["node"].to_numpy(), block["component"].to_numpy()
+        sets = [np.frombuffer(s, np.uint64) for s in block["shingles"].to_pylist()]
+        sizes = np.array([len(s) for s in sets])
+        _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        owner, common = np.repeat(np.arange(len(sets)), sizes), times[column] > 1
+        owner, column = owner[common], np.unique(column[common], return_inverse=True)[1]
+        order = np.argsort(column, kind="stable")
+        owner, column = owner[order], column[order]
+        both = np.zeros((len(sets), len(sets)))
+        for start in range(0, int(column.max(initial=-1)) + 1, 4096):
+            a, b = np.searchsorted(column, [start, start + 4096])
+            holds = np.zeros((len(sets), 4096), np.float32)
+            holds[owner[a:b], column[a:b] - start] = 1
+            both += holds @ holds.T
+        linked = 100 * both >= percent * (sizes[:, None] + sizes - both)
+        linked |= groups[:, None] == groups
+        left, links = np.ones(len(sets), bool), [(nodes[:0], nodes[:0])]
+        while left.any():
+            edge = np.array([left.argmax()])
+            while len(edge):
+                left[edge] = False
+                reached = linked[edge] & left
+                found = np.flatnonzero(reached.any(axis=0))
+                source = edge[reached[:, found].argmax(axis=0)]
+                new = groups[source] != groups[found]
+                links.append((nodes[source[new]], nodes[found[new]]))
+                edge = found
+        return pa.table([np.concatenate(x) for x in zip(*links)], ["u", "v"])
+
+    return link
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                           percent: int = 80, bands: int = 36, rows: int = 6) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
@@ -97,10 +146,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     1. Texts with equal shingle sets are one node from here on, named by their smallest id.
     2. ``bands * rows`` universal hash minima per set make ``bands`` buckets; at the default
        sizes a pair of similarity 0.8 misses every common bucket once in 50,000 times.
-    3. Each node is compared with the first node it shares a bucket with.  Whatever is still in
-       different components of one bucket after that is compared pair by pair, so a large
-       group of copies costs one comparison each.
-    4. Every comparison uses the full sets of the whole texts.
+    3. Each node is compared with the first node it shares a bucket with, so a large group of
+       copies costs one comparison each.
+    4. Buckets that still hold different components are compared in blocks of a bounded size: a
+       task counts the shingles that all pairs of a block share in one matrix product and hands
+       on only links that join components.  This work alone grows with the square of a bucket,
+       spread over as many tasks as there are pairs of blocks.
+    5. Every comparison uses the full sets of the whole texts.
 
     Null and empty texts have no shingles, link with nothing and are kept.  Rows that share an
     id are one document.  A row without an id takes the component of its equals, null when
@@ -115,8 +167,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     signed = spark.read.parquet(f"{path}/signed")
 
     nodes = (signed.where("set_key is not null and id is not null").groupBy("set_key")
-             .agg(F.min("id").alias("node"), F.first("buckets").alias("buckets")))
-    members = nodes.select("node", F.explode("buckets").alias("bucket"))
+             .agg(F.min("id").alias("node"), F.first("n_shingles").alias("size"), F.first("buckets").alias("buckets")))
+    members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
     members.join(shared.select("bucket", "leader"), "bucket").write.parquet(f"{path}/shared")
     shared = spark.read.parquet(f"{path}/shared")
@@ -127,9 +179,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     first = shared.where("node > leader").groupBy("node").agg(F.min("leader").alias("leader"))
     links = _confirmed(candidates, first.select(F.col("leader").alias("u"), F.col("node").alias("v")), width, percent)
     groups = connected_components(links).checkpoint()
-    rest = _across_groups(shared, groups).join(
-        first.select(F.col("leader").alias("u"), F.col("node").alias("v")), ["u", "v"], "left_anti")
-    more = _confirmed(candidates, rest, width, percent).checkpoint()
+    more = _across_groups(shared, groups, candidates, width, percent).checkpoint()
     if not more.isEmpty():
         groups = connected_components(
             more.union(groups.select(F.col("component").alias("u"), F.col("node").alias("v")))).checkpoint()
@@ -142,16 +192,28 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id"))))
 
 
-def _across_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a bucket but no component."""
-    placed = (shared.select("bucket", "node").join(groups, "node", "left")
-              .select("bucket", "node", F.coalesce("component", "node").alias("component")))
-    mixed = (placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"))
-             .where("a < b").select("bucket"))
-    placed = placed.join(mixed, "bucket", "left_semi")
-    other = placed.toDF("bucket", "v", "other")
-    return (placed.join(other, "bucket").where("component <> other and node < v")
-            .select(F.col("node").alias("u"), "v").distinct())
+def _across_groups(shared: DataFrame, groups: DataFrame, texts: DataFrame, width: int, percent: int,
+                   block_nodes: int = 512, block_shingles: int = 2_000_000) -> DataFrame:
+    """Links between nodes that share a bucket but no component, enough of them to join these components."""
+    placed = (shared.select("bucket", "node", "size").join(groups, "node", "left")
+              .select("bucket", "node", "size", F.coalesce("component", "node").alias("component")))
+    key = F.xxhash64("node")
+    mixed = placed.groupBy("bucket").agg(
+        F.min("component").alias("a"), F.max("component").alias("b"), F.count("node").alias("nodes"),
+        F.sum("size").alias("shingles"), F.bit_xor(key).alias("x"),
+        F.sum(key.cast("decimal(20,0)")).alias("y")).where("a < b")
+    # Bands often put the same nodes together again; one bucket of each such set is enough.
+    once = mixed.groupBy("nodes", "shingles", "x", "y").agg(F.min("bucket").alias("bucket")).select(
+        "bucket", F.ceil(F.greatest(F.col("nodes") / block_nodes, F.col("shingles") / block_shingles)).cast("int").alias("blocks"))
+    own, other = F.pmod(key, F.col("blocks")).cast("int"), F.col("other")
+    blocks = (placed.join(once, "bucket").withColumn("own", own)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("bucket", "node", "component", F.least("own", other).alias("low"), F.greatest("own", other).alias("high")))
+    sets = (texts.join(blocks.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
+            .mapInArrow(_shingler(width), "member long, shingles binary"))
+    return (blocks.join(sets, F.col("node") == F.col("member"))
+            .select("bucket", "low", "high", "node", "component", "shingles")
+            .groupBy("bucket", "low", "high").applyInArrow(_linker(percent), "u long, v long"))
 
 
 def _confirmed(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 
-from tablekit.llm.near_duplicates import near_duplicate_groups
+from pyspark.sql import functions as F
+
+from tablekit.llm.near_duplicates import _across_groups, near_duplicate_groups
 
 
 def _set(text, width):
@@ -18,11 +20,10 @@ def _set(text, width):
 def _expected(rows, width):
     sets = {i: _set(t, width) for i, t in rows}
     root = {i: i for i in sets}
+    links = [(i, j) for i, a in sets.items() for j, b in sets.items() if a and b and 100 * len(a & b) >= 80 * len(a | b)]
     for _ in sets:
-        for i, a in sets.items():
-            for j, b in sets.items():
-                if a and b and 100 * len(a & b) >= 80 * len(a | b):
-                    root[i] = root[j] = min(root[i], root[j])
+        for i, j in links:
+            root[i] = root[j] = min(root[i], root[j])
     return {(i, len(s), root[i], root[i] == i) for i, s in sets.items()}
 
 
@@ -50,3 +51,37 @@ def test_repeated_rows_missing_ids_and_empty_table(spark, documents):
     assert got == sorted([(2, 2, 2, True), (2, 2, 2, True), (None, 2, 2, False), (None, 1, None, True),
                           (5, 0, 5, True)], key=str)
     assert near_duplicate_groups(documents([])).count() == 0
+
+
+def test_chains_of_copies_just_under_and_over_the_limit(spark, documents):
+    """Copies of one text with a few words changed each: many pairs lie close to the limit on both sides."""
+    rng = random.Random(8)
+    base = [f"w{rng.randrange(400)}" for _ in range(120)]
+    rows = []
+    for i in range(150):
+        copy = list(base)
+        for _ in range(rng.choice([2, 3, 4, 5])):
+            copy[rng.randrange(len(copy))] = f"x{rng.randrange(10**6)}"
+        rows.append((i, " ".join(copy)))
+    got = {tuple(r) for r in near_duplicate_groups(documents(rows), width=4).collect()}
+    assert got == _expected(rows, 4)
+    assert 1 < len({r[2] for r in got}) < 150
+
+
+def test_blocks_join_the_same_components(spark, documents):
+    """Comparing one bucket in many small blocks links what a full comparison links."""
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join(f"y{rng.randrange(10**6)}" if rng.random() < 0.035 else w for w in base)) for i in range(60)]
+    shared = spark.createDataFrame([(7, i, 57) for i, _ in rows], "bucket long, node long, size long")
+    alone = spark.createDataFrame([], "node long, component long")
+    texts = documents(rows).select(F.col("doc_id").alias("id"), "text")
+    want = {r[0]: r[2] for r in _expected(rows, 4)}
+    for block in (7, 100):
+        links = _across_groups(shared, alone, texts, 4, 80, block_nodes=block).collect()
+        root = {i: i for i, _ in rows}
+        for _ in rows:
+            for r in links:
+                root[r.u] = root[r.v] = min(root[r.u], root[r.v])
+        assert root == want
+        assert block < 100 or len(links) == 60 - len(set(want.values()))
