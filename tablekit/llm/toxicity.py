@@ -46,11 +46,11 @@ class BlockMaxIndex:
     """Inverted index of unit vectors; blocks of examples carry the largest weight per feature.
 
     A query reads blocks in the order of the best cosine they could hold and stops when the
-    next block cannot beat the examples found, so the nearest ones are exact.
+    next block cannot match the examples found, so the nearest ones are exact.
     """
 
     def __init__(self, features: np.ndarray, idf: np.ndarray, examples: np.ndarray, feature: np.ndarray,
-                 times: np.ndarray, labels: np.ndarray, ids: np.ndarray, block: int = 1024):
+                 times: np.ndarray, labels: np.ndarray, ids: np.ndarray, block: int = 4096):
         self.features, self.idf, self.labels, self.ids, self.block = features, idf, labels, ids, block
         weight = (1 + np.log(times)) * idf[feature]
         weight /= np.sqrt(np.bincount(examples, weight**2, len(labels)))[examples]
@@ -70,12 +70,13 @@ class BlockMaxIndex:
         bound = query @ self.most[feature]
         best, found = np.zeros(0), np.zeros(0, np.int64)
         for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= 0 or len(best) == k and bound[b] <= best[-1]:
+            # A block that could hold an equally near example with a smaller id is read too.
+            if bound[b] <= 0 or len(best) == k and bound[b] < best[-1] * (1 - 1e-9):
                 break
-            scores = np.zeros(self.block)
-            for f, q in zip(feature, query):
-                x, y = self.first[f * self.most.shape[1] + b:][:2]
-                scores[self.examples[x:y] - b * self.block] += q * self.weight[x:y]
+            cell = feature * self.most.shape[1] + b
+            begin, held = self.first[cell], self.first[cell + 1] - self.first[cell]
+            rows = np.repeat(begin - np.cumsum(held) + held, held) + np.arange(held.sum())
+            scores = np.bincount(self.examples[rows] - b * self.block, np.repeat(query, held) * self.weight[rows], self.block)
             some = np.flatnonzero(scores)
             best, found = np.concatenate([best, scores[some]]), np.concatenate([found, some + b * self.block])
             keep = np.lexsort([found, -best])[:k]
@@ -116,16 +117,19 @@ def _scorer(index: BlockMaxIndex | None, prior: float, k: int,
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    examples: int = 20_000, features: int = 4096, k: int = 15, evidence: float = 30.0) -> DataFrame:
+                    examples: int = 20_000, k: int = 15, doubt: float = 2.0) -> DataFrame:
     """Score every text between 0 and 1 by its nearest labelled examples.
 
     ``labels`` has ``<id_col>, toxic``; about ``examples`` of its rows at most, drawn at random, are joined
-    to their texts.  Texts are vectors of words and word stems weighted by TF-IDF, restricted to
-    the features that tell toxic examples from others (chi-square above ``evidence``, the best
-    ``features`` of them): over all words, a long text would be nearest to whatever shares its topic.
+    to their texts.  Texts are vectors of all words and word stems, weighted by TF-IDF and by how
+    much likelier a feature is in toxic examples: the log of that ratio less ``doubt`` standard
+    errors, so a feature counts for more the better it is known, in small tables and large ones.
+    Features for which nothing is left weigh nothing; without this weight a long text would be
+    nearest to whatever shares its topic.
     The score is the cosine-weighted share of toxic labels among the ``k`` nearest examples,
     drawn slightly towards the share among examples without any such feature, which is also the
-    score of null, empty and other texts without one.
+    score of null, empty and other texts without one.  Equally near examples count in the order
+    of their ids.
 
     Returns ``<id_col>, score, neighbours`` (ids of the examples), one row per input row.
     """
@@ -137,21 +141,21 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     seen = chosen.mapInArrow(_emit_features, "id long, toxic long, feature long, times long")
     index, prior = None, toxic / n if n else 0.0
     if 0 < toxic < n:
-        with_f, both = F.col("n"), F.col("toxic")
-        chi = (both * n - with_f * toxic)**2 / (with_f * (n - with_f + 1e-9)) * n / (toxic * (n - toxic))
-        best = (seen.groupBy("feature").agg(F.count("*").cast("double").alias("n"), F.sum("toxic").alias("toxic"))
-                .where((both * n > with_f * toxic) & (with_f < n)).withColumn("chi", chi)
-                .where(F.col("chi") > evidence).orderBy(F.desc("chi"), "feature").limit(features))
-        table = best.toPandas()
+        with_f, both = F.col("n") - F.col("toxic") + 0.5, F.col("toxic") + 0.5
+        odds = F.log(both / (toxic + 1)) - F.log(with_f / (n - toxic + 1)) - doubt * F.sqrt(1 / both + 1 / with_f)
+        telling = (seen.groupBy("feature").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
+                   .withColumn("odds", odds).where("odds > 0").persist())
+        table = telling.toPandas()
         table["feature"] = table["feature"].to_numpy().view(np.uint64)
         table = table.sort_values("feature")
         if len(table):
             names = table["feature"].to_numpy()
-            held = seen.join(F.broadcast(best.select("feature")), "feature").toPandas()
+            held = seen.join(telling.select("feature"), "feature").toPandas()
+            telling.unpersist()
             ids, example = np.unique(held["id"], return_inverse=True)
             label = np.zeros(len(ids))
             label[example] = held["toxic"]
-            index = BlockMaxIndex(names, np.log(1 + n / table["n"].to_numpy()), example,
+            index = BlockMaxIndex(names, np.log(1 + n / table["n"].to_numpy()) * table["odds"].to_numpy(), example,
                                   np.searchsorted(names, held["feature"].to_numpy().view(np.uint64)),
                                   held["times"].to_numpy(), label, ids)
             prior = (toxic - label.sum()) / max(n - len(ids), 1)
