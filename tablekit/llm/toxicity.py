@@ -145,12 +145,12 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         odds = F.log(both / (toxic + 1)) - F.log(with_f / (n - toxic + 1)) - doubt * F.sqrt(1 / both + 1 / with_f)
         telling = (seen.groupBy("feature").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
                    .withColumn("odds", odds).where("odds > 0").persist())
-        table = telling.toPandas()
+        table = telling.toArrow().to_pandas()
         table["feature"] = table["feature"].to_numpy().view(np.uint64)
         table = table.sort_values("feature")
         if len(table):
             names = table["feature"].to_numpy()
-            held = seen.join(telling.select("feature"), "feature").toPandas()
+            held = seen.join(telling.select("feature"), "feature").toArrow().to_pandas()
             telling.unpersist()
             ids, example = np.unique(held["id"], return_inverse=True)
             label = np.zeros(len(ids))
