@@ -79,6 +79,9 @@ class BlockMaxIndex:
             scores = np.bincount(self.examples[rows] - b * self.block, np.repeat(query, held) * self.weight[rows], self.block)
             some = np.flatnonzero(scores)
             best, found = np.concatenate([best, scores[some]]), np.concatenate([found, some + b * self.block])
+            if len(best) > k:
+                near = best >= np.partition(best, -k)[-k]
+                best, found = best[near], found[near]
             keep = np.lexsort([found, -best])[:k]
             best, found = best[keep], found[keep]
         return best, found
