@@ -6,13 +6,18 @@ count per file and column; each file then becomes a table of its own with the ty
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.plans.tables import read_table
 from tablekit.session import new_output_path
 from tablekit.sources.untyped import PATTERNS, column_names, common_type, fits, split_fields
 
+TABLES_AT_ONCE = 8
+
 
 def split_lines(text: DataFrame, folder: str) -> DataFrame:
     """Write and return the lines that aren't blank: ``file_id, line_id, value, fields`` and ``header``.
@@ -80,17 +85,23 @@ def load_exports(text: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     judged = judge_lines(lines, types)
     judged.where("reason IS NOT NULL").select("line_id", "file_id", "value", "reason", "column_no").write.parquet(
         f"{folder}/damaged")
-    (judged.where("reason IS NULL AND NOT is_header").select("file_id", "line_id", "fields")
-     .write.partitionBy("file_id").parquet(f"{folder}/fitting"))
-    files = types.groupBy("file_id").agg(F.array_sort(F.collect_list(F.struct("column_no", "name", "type"))).alias("columns"))
-    for file in files.toLocalIterator():
-        name = "__HIVE_DEFAULT_PARTITION__" if file["file_id"] is None else file["file_id"]
+    # Every file with columns keeps its header here, so each has a folder, however few lines fit.
+    (judged.where("reason IS NULL").select("file_id", "line_id", "fields", "is_header")
+     .hint("rebalance", F.col("file_id")).write.partitionBy("file_id").parquet(f"{folder}/fitting"))
+
+    def write_table(file: Row) -> None:
+        name = "file_id=" + ("__HIVE_DEFAULT_PARTITION__" if file["file_id"] is None else str(file["file_id"]))
         names = column_names(["line_id", *[c["name"] for c in file["columns"]]])[1:]
-        rows = spark.read.schema("line_id long, fields array<string>, file_id long").parquet(f"{folder}/fitting").where(
-            F.col("file_id").eqNullSafe(F.lit(file["file_id"])))
-        rows.select("line_id", *[F.nullif(F.col("fields")[i], F.lit("")).cast(c["type"]).alias(n)
-                                 for i, (n, c) in enumerate(zip(names, file["columns"]))]
-                    ).write.parquet(f"{folder}/tables/file_id={name}")
+        # Only this file's folder is listed, so a table costs the same however many files there are.
+        rows = spark.read.schema("line_id long, fields array<string>, is_header boolean").parquet(f"{folder}/fitting/{name}")
+        rows.where("NOT is_header").select("line_id", *[
+            F.nullif(F.col("fields")[i], F.lit("")).cast(c["type"]).alias(n)
+            for i, (n, c) in enumerate(zip(names, file["columns"]))]).write.parquet(f"{folder}/tables/{name}")
+
+    files = types.groupBy("file_id").agg(F.array_sort(F.collect_list(F.struct("column_no", "name", "type"))).alias("columns"))
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        for _ in pool.map(inheritable_thread_target(spark)(write_table), files.toLocalIterator()):
+            pass
     return types, spark.read.parquet(f"{folder}/damaged")
 
 
