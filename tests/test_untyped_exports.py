@@ -117,6 +117,16 @@ def test_odd_lines(spark, tmp_path):
     assert loaded + damaged.count() + blank + headers == len(rows)
 
 
+def test_each_export_takes_one_job_more(spark, tmp_path):
+    # More folders than Spark lists without a job of its own.
+    files = 40
+    text = spark.createDataFrame([(2 * f + i, f, v) for f in range(files) for i, v in enumerate((f"a{f}", "1"))], SCHEMAS["export_text"])
+    spark.sparkContext.setJobGroup("many exports", "many exports")
+    load_exports(text, str(tmp_path / "loaded"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert files < len(spark.sparkContext.statusTracker().getJobIdsForGroup("many exports")) < 2 * files
+
+
 def test_names_are_unique():
     names = column_names(["a", "A", "", "a_2", "column_3"])
     assert Counter(n.lower() for n in names).most_common(1)[0][1] == 1 and names[0] == "a"
