@@ -402,17 +402,14 @@ def user_group_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The code is called once per user and reads that user's rows in batches.
     """
-    import pandas as pd
-
-    def summarise(batches) -> pd.DataFrame:
+    def summarise(batches) -> list[tuple]:
         n, total, first, last, user = 0, 0.0, [], [], None
         for pdf in batches:
-            user = pdf["user_id"].iat[0]
-            n, total = n + len(pdf), total + float(pdf["rating"].sum())
-            first.append(pdf["ts"].min())
-            last.append(pdf["ts"].max())
-        return pd.DataFrame({"user_id": [user], "ratings": [n], "mean_rating": [total / n],
-                             "first_ts": [min(first)], "last_ts": [max(last)]})
+            user, rating, ts = [pdf[c].to_numpy() for c in ("user_id", "rating", "ts")]
+            n, total = n + len(ts), total + float(rating.sum())
+            first.append(ts.min())
+            last.append(ts.max())
+        return [(user[0], n, total / n, min(first), max(last))]
 
     return for_each_group_in_batches(_valid(spark, data_dir), ["user_id"], summarise, USER_SUMMARY_SCHEMA)
 

@@ -309,6 +309,18 @@ def test_every_group_comes_whole_in_one_call(spark):
     assert got == want and len(rows_) == len(want)
 
 
+def test_group_code_may_return_rows_and_read_part_of_a_group(spark):
+    big = 2**60 + 1  # not a float
+    df = spark.createDataFrame([(g, None if g == 3 else big + i) for g in range(2000) for i in range(3)], "g long, v long")
+
+    def head(batches):
+        first = next(batches)
+        return [(int(first["g"].iat[0]), None if first["v"].isna().any() else int(first["v"].max()))]
+
+    got = groups.for_each_group_in_batches(df, ["g"], head, "g long, v long").collect()
+    assert sorted(tuple(r) for r in got) == [(g, None if g == 3 else big + 2) for g in range(2000)]
+
+
 # ---------------------------------------------------------------- flags, weekly totals, inferred CSV
 
 def test_flag_and_mask(spark):
