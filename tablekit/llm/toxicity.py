@@ -62,6 +62,7 @@ class BlockMaxIndex:
         self.most = np.zeros(len(features) * blocks)
         np.maximum.at(self.most, cell, self.weight)
         self.most = self.most.reshape(len(features), blocks)
+        self.examples %= block
 
     def nearest(self, feature: np.ndarray, times: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Cosines and examples of the ``k`` nearest, best first."""
@@ -74,9 +75,12 @@ class BlockMaxIndex:
             if bound[b] <= 0 or len(best) == k and bound[b] < best[-1] * (1 - 1e-9):
                 break
             cell = feature * self.most.shape[1] + b
-            begin, held = self.first[cell], self.first[cell + 1] - self.first[cell]
-            rows = np.repeat(begin - np.cumsum(held) + held, held) + np.arange(held.sum())
-            scores = np.bincount(self.examples[rows] - b * self.block, np.repeat(query, held) * self.weight[rows], self.block)
+            begin, end = self.first[cell], self.first[cell + 1]
+            # The entries of a feature stand together, so they are copied in one piece.
+            pieces = [slice(x, y) for x, y in zip(begin.tolist(), end.tolist())]
+            weight = np.concatenate([self.weight[piece] for piece in pieces])
+            weight *= np.repeat(query, end - begin)
+            scores = np.bincount(np.concatenate([self.examples[piece] for piece in pieces]), weight, self.block)
             some = np.flatnonzero(scores)
             best, found = np.concatenate([best, scores[some]]), np.concatenate([found, some + b * self.block])
             if len(best) > k:
